@@ -7,6 +7,7 @@ the ``spark.checkpoint.dir`` setting of the session.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session has none: a job that writes must be told where.
+    On a cluster the setting is required: a job that writes must be told
+    where. A local-mode session, whose executors share the driver's disk, gets
+    a fresh folder of its own when the setting is unset.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} on the session to a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} on the session to a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="millrace-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
