@@ -41,7 +41,8 @@ def tiered_fee(amount, tiers=DEFAULT_FEE_TIERS) -> Column:
         term = part * r
         total = term if total is None else total + term
         lower = upper
-    return F.round(total, 0).cast("int")
+    # least/greatest skip nulls, so a missing stake must be caught explicitly.
+    return F.when(a.isNotNull(), F.round(total, 0).cast("int"))
 
 
 def total_outcome(home, away, line) -> Column:
