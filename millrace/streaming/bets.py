@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from millrace.operators.choose import pick_one
 from millrace.plans import sportsbook as sb
@@ -30,11 +31,25 @@ from millrace.sources.tables import read_table
 from millrace.streaming.state import EpochTables
 
 RAW_COLUMNS = ["bet_id", "customer_id", "game_id", "bet_amount", "bet_on", "placed_at"]
-LOADABLE = F.col("customer_id").isNotNull() & F.col("game_id").isNotNull() & F.col("bet_amount").isNotNull()
+BET_LOG_SCHEMA = StructType(
+    [
+        StructField("bet_id", LongType()),
+        StructField("customer_id", LongType()),
+        StructField("game_id", StringType()),
+        StructField("bet_amount", IntegerType()),
+        StructField("bet_on", StringType()),
+        StructField("placed_at", TimestampNTZType()),
+    ]
+)
+
+
+def loadable() -> F.Column:
+    """Bets the bet table keeps: customer, game and stake all present."""
+    return F.col("customer_id").isNotNull() & F.col("game_id").isNotNull() & F.col("bet_amount").isNotNull()
 
 
 def _customer_contrib(settled: DataFrame, games: DataFrame) -> DataFrame:
-    return settled.filter(LOADABLE).groupBy("customer_id").agg(
+    return settled.filter(loadable()).groupBy("customer_id").agg(
         F.count("*").cast("long").alias("n_bets"),
         F.sum(F.col("bet_amount").cast("long")).alias("total_stake"),
         F.sum(F.col("commission").cast("long")).alias("total_commission"),
@@ -42,7 +57,7 @@ def _customer_contrib(settled: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def _game_contrib(settled: DataFrame, games: DataFrame) -> DataFrame:
-    return bet_sides(settled.filter(LOADABLE), games).groupBy("game_id").agg(*exposure_aggregates())
+    return bet_sides(settled.filter(loadable()), games).groupBy("game_id").agg(*exposure_aggregates())
 
 
 def _hourly_contrib(settled: DataFrame, games: DataFrame) -> DataFrame:
@@ -115,7 +130,7 @@ class BetStreamProcessor:
             return spark.createDataFrame([], "bet_id long, customer_id long, game_id string, bet_amount int, "
                                              "bet_on string, result string, commission int")
         best = pick_one(versions, ["bet_id"], sb.BET_PREFERENCE)
-        return best.filter(LOADABLE).select(*sb.BET_COLUMNS)
+        return best.filter(loadable()).select(*sb.BET_COLUMNS)
 
     def aggregate(self, spark: SparkSession, name: str) -> DataFrame | None:
         keys, _ = AGGREGATES[name]
@@ -130,7 +145,7 @@ class BetStreamProcessor:
 def bet_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "bet_log*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The bet log files of ``source_dir`` as a stream of rows."""
-    reader = spark.readStream.schema(read_table(spark, source_dir, "bet_log").schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(BET_LOG_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source_dir)
