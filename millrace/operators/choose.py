@@ -30,8 +30,12 @@ def pick_one(df: DataFrame, keys: Sequence[str], prefer: Sequence[tuple[str, boo
             dtype = df.schema[name].dataType.simpleString()
             if dtype.startswith("timestamp"):
                 c = -F.unix_micros(c.cast("timestamp"))
+            elif dtype in ("tinyint", "smallint", "int"):
+                c = -c.cast("long")
+            elif dtype in ("float", "double"):
+                c = -c.cast("double")
             else:
-                c = -c.cast("double") if dtype in ("float", "double") else -c.cast("decimal(38,0)")
+                c = -c.cast("decimal(38,0)")
         parts.append(c)
     cols = df.columns
     return (

@@ -5,8 +5,9 @@ pair of rows that share a value would grow with the square of a popular
 value's rows, so each value instead links its rows to one root (its smallest
 row), found with a map-side-combined ``min``. The groups are then the
 connected components of these star edges, found by iterative minimum-label
-propagation with pointer jumping; each round is checkpointed so the plan does
-not grow with the number of rounds.
+propagation with root hooking and pointer jumping (in the manner of
+Shiloach-Vishkin); each round is written out so the plan does not grow with
+the number of rounds.
 """
 
 from __future__ import annotations
@@ -50,19 +51,28 @@ def connected_groups(
     for _ in range(max_rounds):
         neighbour = both.join(labels.select(F.col("v").alias("b"), F.col("l").alias("_lb")), "b")
         best = neighbour.groupBy(F.col("a").alias("v")).agg(F.min("_lb").alias("_m"))
-        step = labels.join(best, "v", "left").select("v", F.least("l", F.coalesce("_m", "l")).alias("l"))
-        hop = step.select(F.col("v").alias("_hv"), F.col("l").alias("_hl"))
-        jumped = step.join(hop, step["l"] == hop["_hv"], "left").select(
-            "v", F.least("l", F.coalesce("_hl", "l")).alias("l")
+        # Hooking: a tree's root also takes the smallest label any member sees,
+        # so whole trees merge at once instead of one edge per round.
+        hooks = (
+            labels.join(best, "v")
+            .filter(F.col("_m") < F.col("l"))
+            .groupBy(F.col("l").alias("v"))
+            .agg(F.min("_m").alias("_h"))
         )
-        jumped = materialize(jumped)
-        changed = (
-            jumped.join(labels.select("v", F.col("l").alias("_old")), "v")
-            .filter(F.col("l") != F.col("_old"))
-            .limit(1)
-            .count()
+        step = labels.join(best, "v", "left").join(hooks, "v", "left").select(
+            "v",
+            F.col("l").alias("_old"),
+            F.least("l", F.coalesce("_m", "l"), F.coalesce("_h", "l")).alias("l"),
         )
-        labels = jumped
+        # Pointer jumping: take the label of the label, twice, so chains halve each round.
+        for _hop in range(2):
+            hop = step.select(F.col("v").alias("_hv"), F.col("l").alias("_hl"))
+            step = step.join(hop, step["l"] == hop["_hv"], "left").select(
+                "v", "_old", F.least("l", F.coalesce("_hl", "l")).alias("l")
+            )
+        step = materialize(step)
+        changed = step.filter(F.col("l") != F.col("_old")).limit(1).count()
+        labels = step.drop("_old")
         if changed == 0:
             break
 

@@ -1,4 +1,12 @@
-"""Join helpers: size-checked broadcast, either-key join, key resolution."""
+"""Join helpers: size-checked broadcast, either-key join, key resolution.
+
+Joins to dimension tables carry no broadcast hint: Spark broadcasts a side
+whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution switches a planned shuffle join to a broadcast once the
+side's actual size is known. Both are size checks, so a dimension that grows
+falls back to a shuffle join by itself. :func:`broadcast_if_small` is for
+callers that want the check made explicitly, at the cost of one small job.
+"""
 
 from __future__ import annotations
 
@@ -41,7 +49,7 @@ def resolve_keys(
         *[F.col(d).alias(f"_mr_k{i}") for i, (_, d) in enumerate(on)], F.col(out_col)
     )
     cond = [F.col(s) == F.col(f"_mr_k{i}") for i, (s, _) in enumerate(on)]
-    joined = df.join(broadcast_if_small(renamed), cond, "left")
+    joined = df.join(renamed, cond, "left")
     return joined.drop(*[f"_mr_k{i}" for i in range(len(on))])
 
 

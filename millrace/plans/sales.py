@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numeric import percent
 from millrace.functions.text import split_name, two_part_name_ok
 from millrace.operators.choose import pick_one
-from millrace.operators.joins import broadcast_if_small, resolve_keys
+from millrace.operators.joins import resolve_keys
 from millrace.operators.keys import assign_keys
 
 # Load order of the branches.
@@ -85,6 +85,7 @@ def consolidate(
     added_customers: DataFrame | None = None,
     order_start: int = 1,
     line_start: int = 1,
+    with_lines: bool = True,
 ) -> Consolidation:
     """Plan one consolidation run.
 
@@ -145,10 +146,20 @@ def consolidate(
     )
 
     lines = raw_lines.distinct()
-    central_lines = attach_lines(orders, lines, products, line_start)
+    central_lines = attach_lines(orders, lines, products, line_start) if with_lines else None
     return Consolidation(customers, orders, central_lines, rejections(checked, lines, products))
 
 
+def loadable_orders(raw_orders: DataFrame, staff: DataFrame, loaded_orders: DataFrame | None = None) -> DataFrame:
+    """``(site, orderid)`` of valid branch orders not loaded yet: a batch's order list."""
+    valid = checked_orders(branch_orders(raw_orders), staff).filter(F.size("_reasons") == 0)
+    todo = valid.select("site", "orderid")
+    if loaded_orders is not None:
+        done = loaded_orders.select(F.col("site"), F.col("txid").alias("orderid"))
+        todo = todo.join(done, ["site", "orderid"], "left_anti")
+    return todo
+
+
 def attach_lines(orders: DataFrame, lines: DataFrame, products: DataFrame, line_start: int = 1) -> DataFrame:
     """Central lines: branch lines of the given central orders, matched on
     ``(site, source id)``, with product ids, unit price and the order's promise date.
@@ -193,7 +204,7 @@ def rejections(checked: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
     )
     status = checked.groupBy("site", "orderid").agg(F.max(F.size("_reasons") > 0).alias("_refused"))
     st = status.select(F.col("site").alias("_s"), F.col("orderid").alias("_o"), "_refused")
-    names = broadcast_if_small(products.select(F.col("prodname").alias("_pn")).distinct().withColumn("_known", F.lit(True)))
+    names = products.select(F.col("prodname").alias("_pn")).distinct().withColumn("_known", F.lit(True))
     j = (
         lines.join(st, (lines["site"] == st["_s"]) & (lines["orderid"] == st["_o"]), "left")
         .join(names, lines["prodname"] == names["_pn"], "left")
@@ -282,7 +293,7 @@ def consolidation_audit(orders: DataFrame, lines: DataFrame, customers: DataFram
     j = (
         todays.join(qty, "orderid")
         .join(customers.select("custid", "custlname"), "custid")
-        .join(broadcast_if_small(staff.select(F.col("spid").alias("sellerid"), "siteid")), "sellerid")
+        .join(staff.select(F.col("spid").alias("sellerid"), "siteid"), "sellerid")
     )
     return j.select("orderid", "odate", "total_qty", "ototal", F.col("siteid").cast("int"), "custlname").orderBy(
         "odate", "custlname", "orderid"
@@ -305,14 +316,14 @@ def upsell_by_seller(orders: DataFrame, lines: DataFrame, staff: DataFrame, prod
                      anchor: str = "Trailers", upsell: str = "Upgrades") -> DataFrame:
     """Per active seller, over orders with an ``anchor`` line: qualifying orders,
     ``upsell`` lines and their revenue, and that revenue per order."""
-    cats = broadcast_if_small(products.select(F.col("prodid").alias("productid"), "category"))
+    cats = products.select(F.col("prodid").alias("productid"), "category")
     lc = lines.join(cats, "productid")
     per_order = lc.groupBy("orderid").agg(
         F.max(F.col("category") == anchor).alias("_has_anchor"),
         F.count_if(F.col("category") == upsell).alias("_up_lines"),
         F.sum(F.when(F.col("category") == upsell, F.col("linetotal"))).alias("_up_rev"),
     ).filter(F.col("_has_anchor"))
-    active = broadcast_if_small(staff.filter(F.col("termdate").isNull()))
+    active = staff.filter(F.col("termdate").isNull())
     j = orders.select("orderid", "sellerid").join(per_order, "orderid").join(
         active, F.col("sellerid") == active["spid"]
     )
@@ -347,7 +358,7 @@ def seller_monthly_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def category_site_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, units, lines and distinct orders per product category and site."""
-    cats = broadcast_if_small(products.select(F.col("prodid").alias("productid"), "category"))
+    cats = products.select(F.col("prodid").alias("productid"), "category")
     j = lines.join(orders.select("orderid", "site"), "orderid").join(cats, "productid")
     per_order = j.groupBy("category", "site", "orderid").agg(
         F.count("*").alias("_l"), F.sum("lineqty").alias("_u"), F.sum("linetotal").alias("_r")

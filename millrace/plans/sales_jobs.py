@@ -70,7 +70,7 @@ class ConsolidationLoad:
             df = df.filter(F.col("batch_id") != self.batch_id)
         return df
 
-    def _consolidation(self, orders: DataFrame) -> sl.Consolidation:
+    def _consolidation(self, orders: DataFrame, with_lines: bool = True) -> sl.Consolidation:
         loaded = self.committed("orders", True)
         added = self.committed("customers", True)
 
@@ -85,6 +85,7 @@ class ConsolidationLoad:
             self.run_ts, loaded_orders=loaded, added_customers=added,
             order_start=next_id(self.committed("orders", True), "orderid"),
             line_start=next_id(self.committed("lines", True), "olid"),
+            with_lines=with_lines,
         )
 
     def plan_batch(self) -> bool:
@@ -93,7 +94,7 @@ class ConsolidationLoad:
         if pending:
             self.batch_id = pending[0]
             return True
-        todo = self._consolidation(self.src.branch_orders).orders.select("site", F.col("txid").alias("orderid"))
+        todo = sl.loadable_orders(self.src.branch_orders, self.src.sales_staff, self.committed("orders"))
         if todo.limit(1).count() == 0:
             return False
         self.batch_id = (max(manifests) + 1) if manifests else 1
@@ -103,7 +104,7 @@ class ConsolidationLoad:
     def _batch(self) -> sl.Consolidation:
         manifest = self.spark.read.parquet(f"{self._path('manifest')}/batch_id={self.batch_id}")
         orders = self.src.branch_orders.join(manifest, ["site", "orderid"], "left_semi")
-        return self._consolidation(orders)
+        return self._consolidation(orders, with_lines=False)
 
     def write_customers(self, c: sl.Consolidation) -> None:
         write_batch(c.customers.withColumnRenamed("_first_site", "first_site"), self._path("customers"), self.batch_id)

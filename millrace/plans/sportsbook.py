@@ -28,7 +28,6 @@ from millrace.functions.text import (
     to_whole_int,
 )
 from millrace.operators.choose import pick_one
-from millrace.operators.joins import broadcast_if_small
 from millrace.operators.keys import assign_keys
 
 # First bet id loaded into the warehouse; earlier ids were settled elsewhere.
@@ -114,7 +113,7 @@ GAME_COLUMNS = [
 def _candidate_games(spread_scores: DataFrame, franchises: DataFrame, first_season: int) -> DataFrame:
     """Distinct raw games from ``first_season`` with both team ids looked up and the key built."""
     raw = spread_scores.filter(F.col("schedule_season") >= first_season).distinct()
-    ids = broadcast_if_small(franchises.groupBy("team_name").agg(F.min("team_id").alias("_tid")))
+    ids = franchises.groupBy("team_name").agg(F.min("team_id").alias("_tid"))
     home = ids.select(F.col("team_name").alias("_hname"), F.col("_tid").alias("_home_id"))
     away = ids.select(F.col("team_name").alias("_aname"), F.col("_tid").alias("_away_id"))
     resolved = (
@@ -282,7 +281,7 @@ def settle(bets: DataFrame, games: DataFrame) -> DataFrame:
     Equality, or a missing line or spread, is a ``push``. An unknown game or
     any other pick is ``unknown``.
     """
-    g = broadcast_if_small(
+    g = (
         games.select(
             F.col("game_id").alias("_gid"),
             F.col("team_home").alias("_home"),
@@ -372,7 +371,7 @@ def backfill_team_venues(teams: DataFrame, games: DataFrame, stadiums: DataFrame
     home_games = games.filter(
         (F.col("schedule_season") == season) & (F.col("stadium_neutral") == "False")
     ).select(F.col("team_home").alias("_team"), F.col("stadium").alias("_stadium"))
-    venue_ids = broadcast_if_small(
+    venue_ids = (
         stadiums.select(F.col("stadium_name").alias("_stadium"), F.col("stadium_id").alias("_sid"))
     )
     best = (
@@ -380,7 +379,7 @@ def backfill_team_venues(teams: DataFrame, games: DataFrame, stadiums: DataFrame
         .groupBy("_team")
         .agg(F.max("_sid").alias("_new_sid"))
     )
-    joined = teams.join(broadcast_if_small(best), teams["team_name"] == F.col("_team"), "left")
+    joined = teams.join(best, teams["team_name"] == F.col("_team"), "left")
     return joined.withColumn(
         "stadium_id", F.coalesce(F.col("_new_sid"), F.col("stadium_id").cast("long"))
     ).drop("_team", "_new_sid")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import percent
-from millrace.operators.joins import broadcast_if_small
 
 WIN = "win"
 PUSH = "push"
@@ -113,7 +112,7 @@ def weekly_book_results(games: DataFrame, bets: DataFrame, season: int = 2023) -
         F.sum(F.col("commission").cast("long")).alias("_comm"),
         F.sum(F.col("bet_amount").cast("long")).alias("_stake"),
     )
-    joined = per_game.join(broadcast_if_small(season_games), "game_id")
+    joined = per_game.join(season_games, "game_id")
     winner = F.col("_comm") < F.col("_stake")
     weekly = joined.groupBy("schedule_week").agg(
         F.count("*").alias("total_games"),
@@ -143,9 +142,9 @@ def team_season_record(teams: DataFrame, games: DataFrame, bets: DataFrame, seas
         F.col("score_home").cast("int").alias("sh"), F.col("score_away").cast("int").alias("sa"),
         F.col("spread_favorite").alias("spread"),
     )
-    sgb = broadcast_if_small(sg)
+
     per_game = (
-        bets.join(sgb.select("game_id", "team_home", "team_away"), "game_id")
+        bets.join(sg.select("game_id", "team_home", "team_away"), "game_id")
         .groupBy("game_id")
         .agg(
             F.count_if(F.col("bet_on") == F.col("team_home")).alias("on_home"),
@@ -179,7 +178,7 @@ def team_season_record(teams: DataFrame, games: DataFrame, bets: DataFrame, seas
     )
     names = teams.select(F.col("team_name")).distinct()
     return (
-        per_team.join(broadcast_if_small(names), per_team["team"] == names["team_name"])
+        per_team.join(names, per_team["team"] == names["team_name"])
         .select(
             "team_name",
             *[F.col(c).cast("long") for c in ("num_wins", "num_losses", "num_beat_spread", "num_bets_for", "num_bets_against")],
@@ -228,8 +227,8 @@ EXPOSURE_COLUMNS = [
 
 def bet_sides(bets: DataFrame, games: DataFrame) -> DataFrame:
     """Tag each bet with the side it backs: over, under, home, away or other."""
-    g = broadcast_if_small(games.select(F.col("game_id").alias("_gid"), F.col("team_home").alias("_h"),
-                                        F.col("team_away").alias("_a")))
+    g = games.select(F.col("game_id").alias("_gid"), F.col("team_home").alias("_h"),
+                                        F.col("team_away").alias("_a"))
     j = bets.join(g, bets["game_id"] == g["_gid"], "left")
     pick = F.col("bet_on")
     side = (
@@ -265,7 +264,7 @@ def season_book_summary(bets: DataFrame, games: DataFrame) -> DataFrame:
         F.sum(F.col("commission").cast("long")).alias("total_commission"),
         F.sum(_payout(WIN)).alias("payouts"),
     )
-    g = broadcast_if_small(games.select("game_id", "schedule_season"))
+    g = games.select("game_id", "schedule_season")
     per_season = per_game.join(g, "game_id").groupBy("schedule_season").agg(
         F.sum("bets").cast("long").alias("bets"),
         F.sum("total_stake").cast("long").alias("total_stake"),

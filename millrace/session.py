@@ -40,10 +40,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+    """Cut the lineage of ``df`` by writing it as a table in the shared folder.
 
     Used where a result is non-deterministic to recompute (ids assigned by
     position) or where an iterative plan would otherwise grow without bound.
+    Writing Parquet computes the plan once (an eager ``checkpoint()`` runs it
+    twice), and the files survive the loss of any executor.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

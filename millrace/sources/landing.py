@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import broadcast_if_small
 from millrace.session import materialize
 
 
@@ -39,7 +38,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     blocks = pos.groupBy("file_name", "_block").agg(F.count("*").alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    j = pos.join(broadcast_if_small(blocks.select("file_name", "_block", "_before", "_first")), ["file_name", "_block"])
+    j = pos.join(blocks.select("file_name", "_block", "_before", "_first"), ["file_name", "_block"])
     return j.select(
         "file_name",
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
