@@ -99,8 +99,9 @@ class BetStreamProcessor:
             new_versions = cand.drop("_is_new")
             replaced = None
         else:
-            prior = pick_one(prior_all.select(*RAW_COLUMNS), ["bet_id"], sb.BET_PREFERENCE)
-            prior = prior.join(cand.select("bet_id"), "bet_id", "left_semi").withColumn("_is_new", F.lit(0))
+            # Only versions of the bet ids in this batch matter; cut the log down first.
+            touched = prior_all.select(*RAW_COLUMNS).join(cand.select("bet_id"), "bet_id", "left_semi")
+            prior = pick_one(touched, ["bet_id"], sb.BET_PREFERENCE).withColumn("_is_new", F.lit(0))
             # Ties keep the committed version, so a repeat changes nothing.
             winner = pick_one(cand.unionByName(prior), ["bet_id"], [*sb.BET_PREFERENCE, ("_is_new", False)])
             new_versions = winner.filter(F.col("_is_new") == 1).drop("_is_new")
