@@ -111,44 +111,53 @@ def stack_stats(df: DataFrame, id_cols: Sequence[str], stats: Sequence[str],
     return df.select(*id_cols, F.inline(pairs))
 
 
+def _pairs_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per input row and unordered column pair (diagonal included):
+    ``_i``, ``_j`` (column positions), ``_y`` and ``_x`` (their values).
+
+    Grouping these by pair keeps the aggregate narrow (four small buffers per
+    group) however many columns there are, instead of one very wide aggregate.
+    """
+    structs = [
+        F.struct(
+            F.lit(i).alias("_i"), F.lit(j).alias("_j"),
+            F.col(cols[i]).cast("double").alias("_y"), F.col(cols[j]).cast("double").alias("_x"),
+        )
+        for i in range(len(cols))
+        for j in range(i, len(cols))
+    ]
+    return df.select(F.inline(F.array(*structs)))
+
+
 def corr_matrix(df: DataFrame, columns: Sequence[str], labels: dict | None = None) -> DataFrame:
     """Pearson correlation for every ordered pair of ``columns``, diagonal included.
 
     ``labels`` optionally renames columns in the output pairs.
-
     Each pair uses the rows where both values are present. ``r`` is null with
-    fewer than two such rows or when either column is constant there. One
-    Spark aggregate computes the co-moments of all pairs; the long result is
-    built in Spark with ``inline``.
+    fewer than two such rows or when either column is constant there. The
+    co-moments are aggregated per pair in one pass; the result (one row per
+    pair) is mirrored in Spark to give both orders.
     """
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            y, x = F.col(a).cast("double"), F.col(b).cast("double")
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [
-                F.regr_count(y, x).alias(f"n_{tag}"),
-                F.regr_sxy(y, x).alias(f"sxy_{tag}"),
-                F.regr_sxx(y, x).alias(f"sxx_{tag}"),
-                F.regr_syy(y, x).alias(f"syy_{tag}"),
-            ]
-    moments = df.agg(*aggs)
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            tag = f"{lo}_{hi}"
-            n, sxy, sxx, syy = (F.col(f"{p}_{tag}") for p in ("n", "sxy", "sxx", "syy"))
-            ok = (n >= 2) & (sxx > 0) & (syy > 0)
-            if i == j:
-                r = F.when(ok, F.lit(1.0))
-            else:
-                raw = F.try_divide(sxy, F.sqrt(sxx * syy))
-                r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-            la, lb = (labels or {}).get(a, a), (labels or {}).get(b, b)
-            structs.append(F.struct(F.lit(la).alias("col_a"), F.lit(lb).alias("col_b"), r.cast("double").alias("r")))
-    return moments.select(F.inline(F.array(*structs)))
+    names = F.array(*[F.lit((labels or {}).get(c, c)) for c in cols])
+    m = _pairs_long(df, cols).groupBy("_i", "_j").agg(
+        F.regr_count("_y", "_x").alias("n"),
+        F.regr_sxy("_y", "_x").alias("sxy"),
+        F.regr_sxx("_y", "_x").alias("sxx"),
+        F.regr_syy("_y", "_x").alias("syy"),
+    )
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    r = F.when(ok & (F.col("_i") == F.col("_j")), F.lit(1.0)).when(
+        ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+    )
+    a_name = F.element_at(names, F.col("_i") + 1)
+    b_name = F.element_at(names, F.col("_j") + 1)
+    upper = m.select(a_name.alias("col_a"), b_name.alias("col_b"), r.cast("double").alias("r"))
+    lower = m.filter(F.col("_i") != F.col("_j")).select(
+        b_name.alias("col_a"), a_name.alias("col_b"), r.cast("double").alias("r")
+    )
+    return upper.unionByName(lower)
 
 
 # ---------------------------------------------------------------- least squares
@@ -194,12 +203,18 @@ class OlsResult:
 
 
 def _moments(df: DataFrame, names: Sequence[str]) -> dict:
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, a in enumerate(names):
-        aggs.append(F.avg(F.col(a)).alias(f"m_{i}"))
-        for j in range(i, len(names)):
-            aggs.append(F.covar_samp(F.col(a), F.col(names[j])).alias(f"c_{i}_{j}"))
-    return df.agg(*aggs).first().asDict()
+    """Row count, means and sample covariances of ``names`` (rows already complete)."""
+    rows = _pairs_long(df, names).groupBy("_i", "_j").agg(
+        F.count("_y").alias("n"), F.avg("_y").alias("mean_y"), F.covar_samp("_y", "_x").alias("cov")
+    ).collect()
+    out: dict = {"n": 0}
+    for r in rows:
+        i, j = r["_i"], r["_j"]
+        out["n"] = max(out["n"], r["n"])
+        if i == j:
+            out[f"m_{i}"] = r["mean_y"]
+        out[f"c_{i}_{j}"] = r["cov"]
+    return out
 
 
 def ols(df: DataFrame, y: str, xs: Sequence[str], rel_tol: float = 1e-10) -> OlsResult:
