@@ -70,21 +70,22 @@ class ConsolidationLoad:
             df = df.filter(F.col("batch_id") != self.batch_id)
         return df
 
-    def _consolidation(self, orders: DataFrame, with_lines: bool = True) -> sl.Consolidation:
-        loaded = self.committed("orders", True)
-        added = self.committed("customers", True)
-
-        def next_id(df, col):
-            if df is None:
-                return 1
-            top = df.agg(F.max(col)).first()[0]
-            return 1 if top is None else int(top) + 1
+    def _last_key(self, column: str) -> int:
+        """Largest key of earlier committed batches, from the commit markers."""
+        marks = read_or_none(self.spark, self._path("commits"))
+        if marks is None or column not in marks.columns:
+            return 0
+        if self.batch_id is not None:
+            marks = marks.filter(F.col("batch_id") != self.batch_id)
+        top = marks.agg(F.max(column)).first()[0]
+        return 0 if top is None else int(top)
 
+    def _consolidation(self, orders: DataFrame, with_lines: bool = True) -> sl.Consolidation:
         return sl.consolidate(
             orders, self.src.branch_lines, self.src.sales_staff, self.src.product_list, self.src.central_customers,
-            self.run_ts, loaded_orders=loaded, added_customers=added,
-            order_start=next_id(self.committed("orders", True), "orderid"),
-            line_start=next_id(self.committed("lines", True), "olid"),
+            self.run_ts, loaded_orders=self.committed("orders", True), added_customers=self.committed("customers", True),
+            order_start=self._last_key("max_orderid") + 1,
+            line_start=self._last_key("max_olid") + 1,
             with_lines=with_lines,
         )
 
@@ -124,14 +125,19 @@ class ConsolidationLoad:
         write_batch(lines, self._path("lines"), self.batch_id)
 
     def _next_line_id(self) -> int:
-        prev = self.committed("lines", True)
-        if prev is None:
-            return 1
-        top = prev.agg(F.max("olid")).first()[0]
-        return 1 if top is None else int(top) + 1
+        return self._last_key("max_olid") + 1
+
+    def _batch_max(self, name: str, key: str) -> int:
+        part = self.spark.read.parquet(f"{self._path(name)}/batch_id={self.batch_id}")
+        top = part.agg(F.max(key)).first()[0]
+        return self._last_key(f"max_{key}") if top is None else int(top)
 
     def commit(self) -> None:
-        marker = self.spark.createDataFrame([(self.batch_id, self.run_ts)], "batch_id long, committed_at timestamp_ntz")
+        """Mark the batch done, recording its largest order and line ids."""
+        marker = self.spark.createDataFrame(
+            [(self.batch_id, self.run_ts, self._batch_max("orders", "orderid"), self._batch_max("lines", "olid"))],
+            "batch_id long, committed_at timestamp_ntz, max_orderid long, max_olid long",
+        )
         write_batch(marker, self._path("commits"), self.batch_id)
 
     def run(self) -> bool:

@@ -36,9 +36,12 @@ class EntrantStreamProcessor:
         return EpochTables(spark, self.root)
 
     def _next(self, t: EpochTables, name: str, key: str, epoch: int) -> int:
-        prev = t.read(name, exclude=epoch)
-        top = None if prev is None else prev.agg(F.max(key)).first()[0]
-        return 1 if top is None else int(top) + 1
+        return t.last_key(f"max_{key}", exclude=epoch) + 1
+
+    @staticmethod
+    def _written_max(t: EpochTables, name: str, key: str, epoch: int) -> int:
+        top = t.spark.read.parquet(f"{t.path(name)}/batch_id={int(epoch)}").agg(F.max(key)).first()[0]
+        return t.last_key(f"max_{key}", exclude=epoch) if top is None else int(top)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -61,7 +64,11 @@ class EntrantStreamProcessor:
             F.col("file_name").alias("filename"), F.lit(ts).cast("timestamp_ntz").alias("whendone")
         )
         t.write("ledger", ledger_rows, epoch)
-        t.commit(epoch)
+        t.commit(
+            epoch,
+            max_corgid=self._written_max(t, "entrants", "corgid", epoch),
+            max_exceptid=self._written_max(t, "quarantine", "exceptid", epoch),
+        )
 
     def entrants(self, spark: SparkSession) -> DataFrame:
         df = self.tables(spark).read("entrants")

@@ -38,6 +38,19 @@ class EpochTables:
     def write(self, name: str, df: DataFrame, epoch: int) -> None:
         write_batch(df, self.path(name), epoch)
 
-    def commit(self, epoch: int) -> None:
-        marker = self.spark.createDataFrame([(int(epoch),)], "epoch long")
+    def commit(self, epoch: int, **maxes: int) -> None:
+        """Mark the epoch done; ``maxes`` records largest keys for later epochs."""
+        names = sorted(maxes)
+        schema = ", ".join(["epoch long", *[f"{n} long" for n in names]])
+        marker = self.spark.createDataFrame([(int(epoch), *[int(maxes[n]) for n in names])], schema)
         write_batch(marker, self.path("commits"), epoch)
+
+    def last_key(self, column: str, exclude: int | None = None) -> int:
+        """Largest value of ``column`` recorded by committed epochs (0 if none)."""
+        df = read_or_none(self.spark, self.path("commits"))
+        if df is None or column not in df.columns:
+            return 0
+        if exclude is not None:
+            df = df.filter(F.col("batch_id") != int(exclude))
+        top = df.agg(F.max(column)).first()[0]
+        return 0 if top is None else int(top)
