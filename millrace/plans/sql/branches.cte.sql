@@ -26,3 +26,12 @@ distinct_lines AS (
 product_ids AS (
   SELECT prodname, min(prodid) AS prodid FROM product_list GROUP BY prodname
 )
+,
+central_lines AS (
+  SELECT k.central_orderid, k.site, k.sellerid, k.delsatisfac, k.promisedate, p.prodid,
+         pl.category, l.prodname, l.qty, l.linetotal, l.builtdate
+  FROM distinct_lines l
+  JOIN keyed_orders k ON l.site = k.site AND l.orderid = k.orderid
+  JOIN product_ids p ON l.prodname = p.prodname
+  JOIN product_list pl ON pl.prodid = p.prodid
+)
