@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.numeric import ntz_micros
+
 _ROW = "_mr_row"
 
 
@@ -28,8 +30,10 @@ def pick_one(df: DataFrame, keys: Sequence[str], prefer: Sequence[tuple[str, boo
         parts.append(c.isNull())
         if descending:
             dtype = df.schema[name].dataType.simpleString()
-            if dtype.startswith("timestamp"):
-                c = -F.unix_micros(c.cast("timestamp"))
+            if dtype == "timestamp_ntz":
+                c = -ntz_micros(c)
+            elif dtype.startswith("timestamp"):
+                c = -F.unix_micros(c)
             elif dtype in ("tinyint", "smallint", "int"):
                 c = -c.cast("long")
             elif dtype in ("float", "double"):

@@ -8,10 +8,11 @@ partial aggregate, not one overloaded join task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import percent
+from millrace.functions.numeric import ntz_micros, percent
 
 WIN = "win"
 PUSH = "push"
@@ -313,12 +314,11 @@ def late_bet_arrivals(bet_log: DataFrame, tolerance_seconds: int = 3600, buckets
     pairs = bet_log.select("bet_id", "placed_at").distinct()
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(pairs.approxQuantile("bet_id", [i / n for i in range(1, n)], 0.001))) if n > 1 else []
-    bucket = F.lit(0)
-    for i, c in enumerate(cuts):
-        bucket = F.when(F.col("bet_id") > F.lit(int(c)), F.lit(i + 1)).otherwise(bucket)
-    with_b = pairs.withColumn("_b", bucket)
-    from pyspark.sql import Window
-
+    # Bucketizer finds each id's range by binary search over the cut points, JVM-side.
+    splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
+    with_b = Bucketizer(splits=splits, inputCol="_id", outputCol="_b").transform(
+        pairs.withColumn("_id", F.col("bet_id").cast("double"))
+    ).drop("_id")
     w = Window.partitionBy("_b").orderBy("bet_id").rangeBetween(Window.unboundedPreceding, -1)
     local = with_b.withColumn("_local_max", F.max("placed_at").over(w))
     bucket_max = with_b.groupBy("_b").agg(F.max("placed_at").alias("_bmax"))
@@ -330,10 +330,8 @@ def late_bet_arrivals(bet_log: DataFrame, tolerance_seconds: int = 3600, buckets
         F.col("prior_max").isNotNull()
         & (F.col("placed_at") < F.col("prior_max") - F.expr(f"INTERVAL {int(tolerance_seconds)} SECONDS"))
     )
-    lateness = F.floor(
-        (F.unix_micros(F.col("prior_max").cast("timestamp")) - F.unix_micros(F.col("placed_at").cast("timestamp")))
-        / F.lit(1_000_000)
-    ).cast("long")
+    # Whole seconds between the zone-free timestamps, with no session time zone involved.
+    lateness = F.floor((ntz_micros("prior_max") - ntz_micros("placed_at")) / F.lit(1_000_000)).cast("long")
     return late.select("bet_id", "placed_at", "prior_max", lateness.alias("lateness_seconds"))
 
 

@@ -156,3 +156,19 @@ def test_late_arrivals_match_a_scan(spark):
         if prior and t < max(prior) - dt.timedelta(hours=1):
             want.append((bid, t, int((max(prior) - t).total_seconds() // 1)))
     assert got == sorted(want)
+
+
+def test_zone_free_timestamps_under_a_daylight_saving_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [(1, dt.datetime(2024, 11, 3, 1, 30)), (1, dt.datetime(2024, 11, 3, 1, 45)),
+                (2, dt.datetime(2024, 3, 10, 2, 30)), (2, dt.datetime(2024, 3, 10, 3, 10))]
+        df = spark.createDataFrame(rows, "k int, t timestamp_ntz")
+        got = sorted(tuple(r) for r in pick_one(df, ["k"], [("t", True)]).collect())
+        assert got == [(1, dt.datetime(2024, 11, 3, 1, 45)), (2, dt.datetime(2024, 3, 10, 3, 10))]
+        log = spark.createDataFrame(
+            [(1, 1, "g", 5, "o", dt.datetime(2024, 3, 10, 3, 30)), (2, 1, "g", 5, "o", dt.datetime(2024, 3, 10, 1, 0))],
+            "bet_id long, customer_id long, game_id string, bet_amount int, bet_on string, placed_at timestamp_ntz")
+        assert [r.lateness_seconds for r in rep.late_bet_arrivals(log, 3600, buckets=2).collect()] == [9000]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
