@@ -61,18 +61,3 @@ def percent(num, den, places: int = 2) -> Column:
     """``100 * num / den`` rounded to ``places``, halves away from zero; null if den is 0."""
     return round_ratio(num, den, places, 100)
 
-
-def ntz_micros(col) -> Column:
-    """Microseconds from 1970-01-01 00:00 of a zone-free (``timestamp_ntz``) value.
-
-    Built from the value's own date and clock fields, so no session time zone
-    takes part: casting to an instant would shift or merge wall-clock times
-    around daylight-saving changes.
-    """
-    c = _c(col)
-    return (
-        F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400_000_000)
-        + F.hour(c).cast("long") * F.lit(3_600_000_000)
-        + F.minute(c).cast("long") * F.lit(60_000_000)
-        + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
-    )

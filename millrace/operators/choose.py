@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import ntz_micros
+from millrace.functions.times import ntz_micros
 
 _ROW = "_mr_row"
 

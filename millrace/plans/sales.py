@@ -21,6 +21,7 @@ from millrace.functions.text import split_name, two_part_name_ok
 from millrace.operators.choose import pick_one
 from millrace.operators.joins import resolve_keys
 from millrace.operators.keys import assign_keys
+from millrace.functions.times import ntz_lit
 
 # Load order of the branches.
 SITE_RANKS = {"NRW": 1, "MSA": 2, "PIN": 3}
@@ -93,7 +94,7 @@ def consolidate(
     loaded: they are skipped, and so are their lines. ``added_customers`` are
     customers earlier runs added; their names match like central ones.
     """
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_lit(run_ts)
     checked = checked_orders(branch_orders(raw_orders), staff)
     valid = checked.filter(F.size("_reasons") == 0)
     if loaded_orders is not None:
@@ -286,8 +287,8 @@ def consolidation_audit(orders: DataFrame, lines: DataFrame, customers: DataFram
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     todays = orders.filter(
-        (F.col("tx_ingesttimestamp") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("tx_ingesttimestamp") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("tx_ingesttimestamp") >= ntz_lit(start))
+        & (F.col("tx_ingesttimestamp") < ntz_lit(end))
     )
     qty = lines.groupBy("orderid").agg(F.sum("lineqty").cast("long").alias("total_qty"))
     j = (

@@ -12,7 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import ntz_micros, percent
+from millrace.functions.numeric import percent
+from millrace.functions.times import ntz_micros
 
 WIN = "win"
 PUSH = "push"

@@ -21,6 +21,7 @@ from millrace.session import work_dir
 from millrace.sources.landing import folder_stream, number_lines
 from millrace.sources.tables import read_table
 from millrace.streaming.state import EpochTables
+from millrace.functions.times import ntz_lit
 
 
 class EntrantStreamProcessor:
@@ -61,7 +62,7 @@ class EntrantStreamProcessor:
         t.write("entrants", good.select(*en.ENTRANT_SCHEMA.fieldNames()), epoch)
         t.write("quarantine", bad.select(*en.QUARANTINE_SCHEMA.fieldNames()), epoch)
         ledger_rows = files.select(
-            F.col("file_name").alias("filename"), F.lit(ts).cast("timestamp_ntz").alias("whendone")
+            F.col("file_name").alias("filename"), ntz_lit(ts).alias("whendone")
         )
         t.write("ledger", ledger_rows, epoch)
         t.commit(
