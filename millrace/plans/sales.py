@@ -22,6 +22,7 @@ from millrace.functions.times import ntz_lit
 from millrace.operators.choose import pick_one
 from millrace.operators.joins import resolve_keys
 from millrace.operators.keys import assign_keys
+from millrace.session import materialize
 
 # Load order of the branches.
 SITE_RANKS = {"NRW": 1, "MSA": 2, "PIN": 3}
@@ -105,6 +106,8 @@ def consolidate(
     if added_customers is not None:
         known = known.unionByName(added_customers.select("custid", "custfname", "custlname"))
     matched = resolve_keys(valid, known, [("_cfirst", "custfname"), ("_clast", "custlname")], "custid", "_known_id")
+    # Both the new customers and the keyed orders read these rows: write them once.
+    matched = materialize(matched)
 
     # New customers: one per unknown name, attributes from its earliest order.
     unknown = matched.filter(F.col("_known_id").isNull())
