@@ -35,3 +35,18 @@ central_lines AS (
   JOIN product_ids p ON l.prodname = p.prodname
   JOIN product_list pl ON pl.prodid = p.prodid
 )
+,
+central_ids AS (
+  SELECT custfname, custlname, min(custid) AS custid FROM central_customers GROUP BY custfname, custlname
+),
+new_customer_rows AS (
+  SELECT e.*, (SELECT max(custid) FROM central_customers) + 3
+              + row_number() OVER (ORDER BY e.site_rank, e.odate, e.orderid) - 1 AS custid
+  FROM (
+    SELECT x.*, row_number() OVER (PARTITION BY cfirst, clast ORDER BY site_rank, odate, orderid) AS rn
+    FROM (SELECT k.*, k.cparts[1] AS cfirst, k.cparts[-1] AS clast FROM keyed_orders k) x
+    LEFT JOIN central_ids c ON c.custfname = x.cfirst AND c.custlname = x.clast
+    WHERE c.custid IS NULL
+  ) e
+  WHERE e.rn = 1
+)
