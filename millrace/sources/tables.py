@@ -35,13 +35,17 @@ def read_or_none(spark: SparkSession, path: str, schema: StructType | None = Non
         return None
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as partition ``batch_id`` of the target at ``path``.
 
     The partition folder is overwritten as a whole, so writing the same batch
     again after a failure replaces any partial output instead of appending to it.
+    ``partition_by`` splits the batch further, for pruning on read.
     """
-    df.drop("batch_id").write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    writer = df.drop("batch_id").write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def with_batch_column(schema: StructType) -> StructType:

@@ -31,6 +31,9 @@ from millrace.sources.tables import read_table
 from millrace.streaming.state import EpochTables
 
 RAW_COLUMNS = ["bet_id", "customer_id", "game_id", "bet_amount", "bet_on", "placed_at"]
+# Bet ids per partition of the version log. Ids arrive roughly in order, so a
+# micro-batch touches few ranges and reads only those of the committed log.
+ID_RANGE = 1_000_000
 BET_LOG_SCHEMA = StructType(
     [
         StructField("bet_id", LongType()),
@@ -93,8 +96,13 @@ class BetStreamProcessor:
         rows = batch.select(*RAW_COLUMNS)
         if self.first_bet_id is not None:
             rows = rows.filter(F.col("bet_id") >= self.first_bet_id)
-        cand = pick_one(rows, ["bet_id"], sb.BET_PREFERENCE).withColumn("_is_new", F.lit(1))
+        rows = rows.withColumn("id_range", F.floor(F.col("bet_id") / F.lit(ID_RANGE)).cast("long"))
+        ranges = [r[0] for r in rows.select("id_range").distinct().collect()]
         prior_all = t.read("versions", exclude=epoch)
+        if prior_all is not None:
+            prior_all = prior_all.filter(F.col("id_range").isin(ranges))  # prunes untouched ranges
+        rows = rows.drop("id_range")
+        cand = pick_one(rows, ["bet_id"], sb.BET_PREFERENCE).withColumn("_is_new", F.lit(1))
         if prior_all is None:
             new_versions = cand.drop("_is_new")
             replaced = None
@@ -106,9 +114,13 @@ class BetStreamProcessor:
             winner = pick_one(cand.unionByName(prior), ["bet_id"], [*sb.BET_PREFERENCE, ("_is_new", False)])
             new_versions = winner.filter(F.col("_is_new") == 1).drop("_is_new")
             replaced = prior.join(new_versions.select("bet_id"), "bet_id", "left_semi").drop("_is_new")
-        settled_new = sb.settle(new_versions, self.games).select(*sb.BET_COLUMNS, "placed_at")
-        t.write("versions", settled_new, epoch)
-        written = spark.read.parquet(f"{t.path('versions')}/batch_id={int(epoch)}")
+        settled_new = sb.settle(new_versions, self.games).select(*sb.BET_COLUMNS, "placed_at").withColumn(
+            "id_range", F.floor(F.col("bet_id") / F.lit(ID_RANGE)).cast("long")
+        )
+        t.write("versions", settled_new, epoch, partition_by=["id_range"])
+        # An epoch that only repeats known rows writes no files, so pass the schema.
+        written = spark.read.schema(settled_new.schema).parquet(f"{t.path('versions')}/batch_id={int(epoch)}")
+        written = written.drop("id_range")
         for name in self.aggregates:
             keys, contrib = AGGREGATES[name]
             plus = contrib(written, self.games).withColumn("_sign", F.lit(1))
@@ -130,7 +142,7 @@ class BetStreamProcessor:
         if versions is None:
             return spark.createDataFrame([], "bet_id long, customer_id long, game_id string, bet_amount int, "
                                              "bet_on string, result string, commission int")
-        best = pick_one(versions, ["bet_id"], sb.BET_PREFERENCE)
+        best = pick_one(versions.drop("id_range"), ["bet_id"], sb.BET_PREFERENCE)
         return best.filter(loadable()).select(*sb.BET_COLUMNS)
 
     def aggregate(self, spark: SparkSession, name: str) -> DataFrame | None:

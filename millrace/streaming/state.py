@@ -35,8 +35,8 @@ class EpochTables:
             return None
         return df.filter(F.col("batch_id").isin(epochs)).drop("batch_id")
 
-    def write(self, name: str, df: DataFrame, epoch: int) -> None:
-        write_batch(df, self.path(name), epoch)
+    def write(self, name: str, df: DataFrame, epoch: int, partition_by: list[str] | None = None) -> None:
+        write_batch(df, self.path(name), epoch, partition_by)
 
     def commit(self, epoch: int, **maxes: int) -> None:
         """Mark the epoch done; ``maxes`` records largest keys for later epochs."""
