@@ -24,6 +24,19 @@ def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def append_table(df: DataFrame, path: str, spec: StructType | None = None) -> None:
+    """Append rows to the table at ``path``, creating it on first write.
+
+    With ``spec`` the rows are first cast to the declared columns in order, so
+    every append has the same schema.
+    """
+    if spec is not None:
+        df = df.select(
+            *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in spec.fields]
+        )
+    df.write.mode("append").parquet(path)
+
+
 def read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """Read the Parquet table at ``path``, or None if nothing has been written there."""
     reader = spark.read if schema is None else spark.read.schema(schema)
