@@ -34,22 +34,48 @@ def prepare_bridges(raw: DataFrame, unknown_material: str = "unknown") -> DataFr
     )
 
 
-def _stats_long(df: DataFrame, grouping: str, measure: str, stats: list[str], with_measure: bool = True) -> DataFrame:
-    """Mean, median, min, max, count, std and quartiles of ``measure`` per ``grouping`` value, long."""
-    v = F.col(measure).cast("double")
-    basic = df.groupBy(F.col(grouping).cast("string").alias("group_value")).agg(
+_QUANTILE_STATS = ("median", "q25", "q50", "q75")
+
+
+def _stats_long(df: DataFrame, requests, with_measure: bool = True) -> DataFrame:
+    """Statistics of several (grouping, measure) requests in one pass.
+
+    ``requests`` lists ``(grouping column, measure column, statistics)``. The
+    requested columns are stacked into one long table
+    ``(grouping, group_value, measure, value)``, so one aggregate and one
+    distributed quantile pass serve every request. Returns
+    ``grouping, group_value, [measure,] stat, value``.
+    """
+    stacked = None
+    for grouping, measure, _ in requests:
+        part = df.select(
+            F.lit(grouping).alias("grouping"),
+            F.col(grouping).cast("string").alias("group_value"),
+            F.lit(measure).alias("measure"),
+            F.col(measure).cast("double").alias("value"),
+        )
+        stacked = part if stacked is None else stacked.unionByName(part)
+    keys = ["grouping", "group_value", "measure"]
+    v = F.col("value")
+    basic = stacked.groupBy(*keys).agg(
         F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
         F.count(v).cast("double").alias("count"), F.stddev_samp(v).alias("std"),
     )
-    if any(s in ("median", "q25", "q50", "q75") for s in stats):
-        qs = exact_quantiles(df.withColumn("group_value", F.col(grouping).cast("string")), ["group_value"], measure)
-        basic = basic.join(qs, basic["group_value"].eqNullSafe(qs["group_value"]), "left").drop(qs["group_value"])
-        basic = basic.withColumn("median", F.col("q50"))
-    pairs = F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("value")) for s in stats])
-    cols = [F.lit(grouping).alias("grouping"), "group_value"]
-    if with_measure:
-        cols.append(F.lit(measure).alias("measure"))
-    return basic.select(*cols, F.inline(pairs))
+    if any(st in _QUANTILE_STATS for _, _, stats in requests for st in stats):
+        qs = exact_quantiles(stacked, keys, "value")
+        cond = [basic[k].eqNullSafe(qs[k]) for k in keys]
+        basic = basic.join(qs, cond, "left").select(basic["*"], "q25", "q50", "q75").withColumn("median", F.col("q50"))
+    wanted = F.array(*[
+        F.struct(F.lit(g).alias("_g"), F.lit(m).alias("_m"), F.lit(st).alias("stat"))
+        for g, m, stats in requests for st in stats
+    ])
+    picked = basic.select("*", F.inline(wanted)).filter((F.col("_g") == F.col("grouping")) & (F.col("_m") == F.col("measure")))
+    value = F.col("mean")
+    for st in ("median", "min", "max", "count", "std", "q25", "q50", "q75"):
+        if st in basic.columns:
+            value = F.when(F.col("stat") == st, F.col(st)).otherwise(value)
+    cols = ["grouping", "group_value"] + (["measure"] if with_measure else [])
+    return picked.select(*cols, "stat", value.cast("double").alias("value"))
 
 
 def growth_profile(bridges: DataFrame) -> DataFrame:
@@ -57,29 +83,23 @@ def growth_profile(bridges: DataFrame) -> DataFrame:
     material and by covering."""
     b = prepare_bridges(bridges)
     describe = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
-    parts = [
-        _stats_long(b, "material", "length", ["mean", "median"]),
-        _stats_long(b, "cursed", "age", describe),
-        _stats_long(b, "cursed", "mosscover", describe),
-        _stats_long(b, "material", "mossrate", ["mean", "max", "min"]),
-        _stats_long(b, "covered", "mossrate", ["mean", "median"]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _stats_long(b, [
+        ("material", "length", ["mean", "median"]),
+        ("cursed", "age", describe),
+        ("cursed", "mosscover", describe),
+        ("material", "mossrate", ["mean", "max", "min"]),
+        ("covered", "mossrate", ["mean", "median"]),
+    ])
 
 
 def threat_profile(bridges: DataFrame) -> DataFrame:
     """Mean and median threat by flowing water and by material; mean by both."""
-    b = prepare_bridges(bridges)
-    both = b.withColumn("material_flow", F.concat_ws("|", F.col("material"), F.col("flow")))
-    parts = [
-        _stats_long(b, "flow", "threatlvl", ["mean", "median"], with_measure=False),
-        _stats_long(b, "material", "threatlvl", ["mean", "median"], with_measure=False),
-        _stats_long(both, "material_flow", "threatlvl", ["mean"], with_measure=False),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    b = prepare_bridges(bridges).withColumn("material_flow", F.concat_ws("|", F.col("material"), F.col("flow")))
+    return _stats_long(b, [
+        ("flow", "threatlvl", ["mean", "median"]),
+        ("material", "threatlvl", ["mean", "median"]),
+        ("material_flow", "threatlvl", ["mean"]),
+    ], with_measure=False)
 
 
 def segment_comparison(bridges: DataFrame) -> DataFrame:
