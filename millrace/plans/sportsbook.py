@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import percent
 from millrace.functions.rules import (
     alias_key,
     game_key,
@@ -102,14 +101,6 @@ def load_franchises(franchises: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- games
 
-GAME_COLUMNS = [
-    "game_id", "schedule_date", "schedule_season", "schedule_week", "schedule_playoff",
-    "team_home", "score_home", "score_away", "team_away", "team_favorite_id",
-    "spread_favorite", "over_under_line", "stadium", "stadium_neutral", "winner_ou",
-    "winner_line", "weather_temperature", "weather_wind_mph", "weather_humidity", "weather_detail",
-]
-
-
 def _candidate_games(spread_scores: DataFrame, franchises: DataFrame, first_season: int) -> DataFrame:
     """Distinct raw games from ``first_season`` with both team ids looked up and the key built."""
     raw = spread_scores.filter(F.col("schedule_season") >= first_season).distinct()
@@ -400,6 +391,3 @@ def preview(df: DataFrame, n: int = 5, columns=None) -> DataFrame:
     out = df if columns is None else df.select(*columns)
     return out.limit(n)
 
-
-def share_with_percent(over: str, total: str, out: str) -> F.Column:
-    return percent(F.col(over), F.col(total)).alias(out)

@@ -172,3 +172,20 @@ def test_zone_free_timestamps_under_a_daylight_saving_zone(spark):
         assert [r.lateness_seconds for r in rep.late_bet_arrivals(log, 3600, buckets=2).collect()] == [9000]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_either_key_join_is_an_equi_join(spark):
+    from millrace.operators.joins import either_key_join
+
+    teams = spark.createDataFrame([("A",), ("B",), ("C",)], "team string")
+    games = spark.createDataFrame([("g1", "A", "B"), ("g2", "B", "A"), ("g3", "A", "A")], "gid string, home string, away string")
+    got = sorted((r.team, r.gid) for r in either_key_join(teams, games, "team", ["home", "away"]).collect())
+    assert got == [("A", "g1"), ("A", "g2"), ("A", "g3"), ("B", "g1"), ("B", "g2")]
+
+
+def test_continue_keys_starts_three_after_the_maximum(spark):
+    from millrace.operators.keys import continue_keys
+
+    new = spark.createDataFrame([("x",), ("y",)], "name string")
+    assert [r.k for r in continue_keys(new, 100, "k", ["name"]).orderBy("k").collect()] == [103, 104]
+    assert [r.k for r in continue_keys(new, None, "k", ["name"]).orderBy("k").collect()] == [1, 2]
