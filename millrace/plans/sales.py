@@ -88,9 +88,12 @@ def consolidate(
     order_start: int = 1,
     line_start: int = 1,
     with_lines: bool = True,
+    with_customers: bool = True,
 ) -> Consolidation:
     """Plan one consolidation run.
 
+    With ``with_customers=False`` no new customers are keyed and orders of new
+    customers carry a null ``custid``; order ids and lines are unchanged.
     ``loaded_orders`` (``site``, ``txid``) are orders an earlier run already
     loaded: they are skipped, and so are their lines. ``added_customers`` are
     customers earlier runs added; their names match like central ones.
@@ -106,35 +109,41 @@ def consolidate(
     if added_customers is not None:
         known = known.unionByName(added_customers.select("custid", "custfname", "custlname"))
     matched = resolve_keys(valid, known, [("_cfirst", "custfname"), ("_clast", "custlname")], "custid", "_known_id")
-    # Both the new customers and the keyed orders read these rows: write them once.
-    matched = materialize(matched)
-
-    # New customers: one per unknown name, attributes from its earliest order.
-    unknown = matched.filter(F.col("_known_id").isNull())
-    earliest = pick_one(
-        unknown.select(
-            "_cfirst", "_clast", "site_rank", "odate", "orderid",
-            "custphone", "custemail", "custstate", "contactpref", "pmtid", "site",
-        ),
-        ["_cfirst", "_clast"],
-        [("site_rank", False), ("odate", False), ("orderid", False)],
-    )
-    top = known.agg(F.max("custid")).first()[0]
-    cust_start = 1 if top is None else int(top) + CUSTOMER_KEY_GAP
-    new_customers = assign_keys(earliest, "custid", ["site_rank", "odate", "orderid"], start=cust_start)
-    customers = new_customers.select(
-        "custid",
-        F.col("_cfirst").alias("custfname"),
-        F.col("_clast").alias("custlname"),
-        "custphone", "custemail", "custstate", "contactpref", "pmtid",
-        ts.alias("addedstamp"),
-        F.col("site").alias("_first_site"),
-    )
+    if with_customers:
+        # Both the new customers and the keyed orders read these rows: write them once.
+        matched = materialize(matched)
+
+    if with_customers:
+        # New customers: one per unknown name, attributes from its earliest order.
+        unknown = matched.filter(F.col("_known_id").isNull())
+        earliest = pick_one(
+            unknown.select(
+                "_cfirst", "_clast", "site_rank", "odate", "orderid",
+                "custphone", "custemail", "custstate", "contactpref", "pmtid", "site",
+            ),
+            ["_cfirst", "_clast"],
+            [("site_rank", False), ("odate", False), ("orderid", False)],
+        )
+        top = known.agg(F.max("custid")).first()[0]
+        cust_start = 1 if top is None else int(top) + CUSTOMER_KEY_GAP
+        new_customers = assign_keys(earliest, "custid", ["site_rank", "odate", "orderid"], start=cust_start)
+        customers = new_customers.select(
+            "custid",
+            F.col("_cfirst").alias("custfname"),
+            F.col("_clast").alias("custlname"),
+            "custphone", "custemail", "custstate", "contactpref", "pmtid",
+            ts.alias("addedstamp"),
+            F.col("site").alias("_first_site"),
+        )
 
-    new_ids = customers.select(F.col("custfname").alias("_nf"), F.col("custlname").alias("_nl"), F.col("custid").alias("_new_id"))
-    with_cust = matched.join(
-        new_ids, (matched["_cfirst"] == new_ids["_nf"]) & (matched["_clast"] == new_ids["_nl"]), "left"
-    ).withColumn("custid", F.coalesce("_known_id", "_new_id"))
+        new_ids = customers.select(F.col("custfname").alias("_nf"), F.col("custlname").alias("_nl"), F.col("custid").alias("_new_id"))
+        with_cust = matched.join(
+            new_ids, (matched["_cfirst"] == new_ids["_nf"]) & (matched["_clast"] == new_ids["_nl"]), "left"
+        ).withColumn("custid", F.coalesce("_known_id", "_new_id"))
+    else:
+        # Reports that never read the customer id skip keying new customers.
+        customers = None
+        with_cust = matched.withColumn("custid", F.col("_known_id"))
     keyed = assign_keys(with_cust, "_new_orderid", ["site_rank", "orderid"], start=order_start)
     orders = keyed.select(
         F.col("_new_orderid").alias("orderid"),
