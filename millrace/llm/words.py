@@ -101,6 +101,11 @@ class Block:
         values = (_FOLDED if fold_case else _PLAIN)[self.data]
         return slice_hashes(values, _byte_powers, self.starts, self.ends)
 
+    def stem_hashes(self, size: int) -> np.ndarray:
+        """Fingerprints of the first ``size`` bytes of each word, without case."""
+        ends = np.minimum(self.ends, self.starts + size)
+        return slice_hashes(_FOLDED[self.data], _byte_powers, self.starts, ends)
+
     def windows(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First words, and fingerprints, of all runs of ``size`` words inside one text."""
         lengths = np.maximum(self.counts - size + 1, 0)
@@ -115,9 +120,34 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - before, lengths)
 
 
-def separators(extra: bytes = b"") -> np.ndarray:
-    table = np.zeros(256, bool)
-    table[list(ASCII_SPACES + extra)] = True
+class Lookup:
+    """Places of fingerprints in a fixed set; a small table turns most others away at once."""
+
+    def __init__(self, members: np.ndarray):
+        self.order = np.argsort(members)
+        self.members = members[self.order]
+        self.near = np.zeros(1 << 20, bool)
+        self.near[members >> np.uint64(44)] = True
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Indices of the values that are members, and each one's place in ``members`` as given."""
+        at = np.flatnonzero(self.near[values >> np.uint64(44)])
+        place = np.searchsorted(self.members, values[at])
+        place = np.minimum(place, max(len(self.members) - 1, 0))
+        if len(at):
+            hit = self.members[place] == values[at]
+            at, place = at[hit], place[hit]
+        return at, self.order[place]
+
+
+#: ASCII characters that are neither letters nor digits.
+ASCII_SIGNS = bytes(b for b in range(128) if not chr(b).isalnum())
+
+
+def separators(gaps: bytes = ASCII_SPACES) -> np.ndarray:
+    """Kind of each byte: 0 stands between words, and a word is a run of one other kind."""
+    table = np.ones(256, np.uint8)
+    table[list(gaps)] = 0
     return table
 
 
@@ -147,16 +177,11 @@ def blocks(texts: pa.Array, separator: np.ndarray = _SPACES, size: int = BLOCK_B
 
 
 def _block(row: int, data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) -> Block:
-    gap = separator[data]
-    before = np.empty(len(data) + 1, bool)
-    before[0] = True
-    before[1:] = gap
-    after = np.empty(len(data) + 1, bool)
-    after[-1] = True
-    after[:-1] = gap
-    before[offsets] = True  # a word ends with its text
-    after[offsets] = True
-    word = ~gap
-    starts = np.flatnonzero(word & before[:-1])
-    ends = np.flatnonzero(word & after[1:]) + 1
+    kind = separator[data]
+    change = np.ones(len(data) + 1, bool)
+    change[1:-1] = kind[1:] != kind[:-1]
+    change[offsets] = True  # a word ends with its text
+    word = kind != 0
+    starts = np.flatnonzero(word & change[:-1])
+    ends = np.flatnonzero(word & change[1:]) + 1
     return Block(row, data, offsets, starts, ends, np.searchsorted(starts, offsets))
