@@ -199,6 +199,8 @@ def _near(items: Items, lookup: Lookup, block: Block) -> Iterator[tuple[int, int
     if not rows:
         return
     text, item, first, last = map(np.concatenate, zip(*rows, strict=True))
+    if not len(text):
+        return
     order = np.lexsort((first, item, text))
     text, item, first, last = text[order], item[order], first[order], last[order]
     new = np.ones(len(text), bool)

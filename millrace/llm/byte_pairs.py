@@ -35,7 +35,7 @@ from millrace.llm.words import spread
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Characters of the texts that are encoded together; a longer text is encoded alone.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_500_000
 #: Longest piece, in bytes, that is merged side by side with others.
 ROW_BYTES = 64
 
@@ -216,20 +216,26 @@ def text_sums(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))]
 
 
-def _encode(ranks) -> Callable:
+def _decoded(own: Encoder, tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Bytes of each run of tokens between two bounds."""
+    upto = np.append(0, np.cumsum(own.lengths[tokens]))[bounds].astype(np.int32)
+    raw = pa.py_buffer(own.decode(tokens))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(upto), raw])
+
+
+def _encode(ranks, back: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks.value).encode_pieces
+        own = encoder(ranks.value)
         for batch in batches:
             for row, texts in text_blocks(batch.column("text")):
                 pieces = [PATTERN.findall(t) for t in texts]
                 counts = np.array([len(p) for p in pieces])
-                tokens, lengths = encode([p for own in pieces for p in own])
+                tokens, lengths = own.encode_pieces([p for part in pieces for p in part])
                 bounds = text_sums(counts, lengths).astype(np.int32)
-                values = pa.array(tokens.astype(np.int32))
-                yield pa.record_batch(
-                    [batch.column("id").slice(row, len(texts)), pa.ListArray.from_arrays(pa.array(bounds), values)],
-                    names=["id", "tokens"],
-                )
+                ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(tokens.astype(np.int32)))
+                columns = [batch.column("id").slice(row, len(texts)), ids]
+                columns += [_decoded(own, ids.values.to_numpy(), bounds)] * back
+                yield pa.record_batch(columns, names=["id", "tokens", "decoded"][: len(columns)])
 
     return run
 
@@ -244,18 +250,20 @@ def _decode(ranks) -> Callable:
             for i in range(0, len(batch), 1000):
                 some = np.arange(i, min(i + 1000, len(batch)) + 1)
                 ids = values[ends[some[0]] : ends[some[-1]]]
-                upto = np.append(0, np.cumsum(own.lengths[ids]))[ends[some] - ends[some[0]]].astype(np.int32)
-                raw = pa.py_buffer(own.decode(ids))
-                decoded = pa.Array.from_buffers(pa.binary(), len(some) - 1, [None, pa.py_buffer(upto), raw])
+                decoded = _decoded(own, ids, ends[some] - ends[some[0]])
                 rows = batch.slice(i, len(some) - 1)
                 yield pa.record_batch([*rows.columns, decoded], names=[*batch.schema.names, "decoded"])
 
     return run
 
 
-def encode(documents: DataFrame, id_col: str = "doc_id", tokenizer_dir: str | None = None) -> DataFrame:
+def encode(
+    documents: DataFrame, id_col: str = "doc_id", tokenizer_dir: str | None = None, back: bool = False
+) -> DataFrame:
     """Token ids of every whole text: ``id_col`` and ``tokens`` (array of int).
 
+    With ``back``, the ids are decoded again in the same task, into ``decoded``.
+
     Special tokens' strings are ordinary text. A null or empty text has no
     tokens. Repeated rows come back as often as they came; an empty table gives
     an empty result; other columns are ignored.
@@ -263,7 +271,8 @@ def encode(documents: DataFrame, id_col: str = "doc_id", tokenizer_dir: str | No
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))  # a file of fixed size
     kind = documents.schema[id_col].dataType.simpleString()
     texts = documents.select(F.col(id_col).alias("id"), "text")
-    return texts.mapInArrow(_encode(ranks), f"id {kind}, tokens array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {kind}, tokens array<int>" + ", decoded binary" * back
+    return texts.mapInArrow(_encode(ranks, back), schema).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -275,7 +284,7 @@ def decode(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def round_trip(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded bytes of every document."""
-    return decode(encode(documents, tokenizer_dir=tokenizer_dir), tokenizer_dir).select(
+    return encode(documents, tokenizer_dir=tokenizer_dir, back=True).select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("tokens", " "), 256).alias("ids_sha256"),

@@ -83,7 +83,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     weights = mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     salts = mix(np.arange(1000, 1000 + bands, dtype=np.uint64))
     for batch in batches:
-        for block in blocks(batch.column("text"), size=2 << 20):
+        for block in blocks(batch.column("text"), size=1 << 20):
             text, found = _shingles(block)
             slots = signatures(text, found, block.texts)
             rows = mix(slots[:, : bands * BAND_ROWS]).reshape(block.texts, bands, BAND_ROWS)

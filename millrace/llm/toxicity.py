@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.labelled import LABELLED_DOCUMENTS, fold, labelled
 from millrace.llm.words import ASCII_SIGNS, Block, Lookup, blocks, separators
+from millrace.session import materialize
 
 STEM_BYTES = 6
 #: Weight of the priors, in documents.
@@ -159,7 +160,7 @@ _SCORED = "words long, evidence double, score double, passages array<struct<firs
 
 def _weights(counts: DataFrame) -> Model:
     """Smoothed log-odds of words and stems; only those near a sign of toxicity are kept."""
-    counts = counts.groupBy("word", "stem").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+    counts = materialize(counts.groupBy("word", "stem").agg(F.sum("toxic").alias("t"), F.count("*").alias("n")))
     stems = counts.groupBy("stem").agg(F.sum("t").alias("st"), F.sum("n").alias("sn"))
     t, n = stems.agg(F.coalesce(F.sum("st"), F.lit(0)), F.coalesce(F.sum("sn"), F.lit(0))).first()
     base = (t + 1) / (n + 2)

@@ -2,7 +2,7 @@
 
 Text operators read Arrow batches. Handling one text after another in Python
 would cost more than the work itself, so a batch is cut into blocks of whole
-texts (about a megabyte each; a longer text is a block of its own) and every
+texts (half a megabyte each; a longer text is a block of its own) and every
 step runs over all words of a block together. Words and word sequences are
 named by 64-bit fingerprints: a polynomial over the bytes, modulo 2**64,
 whose prefix sums give the value of any slice in constant time.
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 ASCII_SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"

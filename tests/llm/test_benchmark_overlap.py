@@ -48,6 +48,14 @@ def test_finds_exact_and_reworded_items_only(spark, monkeypatch):
     assert len(got & want) >= 0.97 * len(want) and len(got - want) <= 2
 
 
+def test_words_of_an_item_out_of_order_are_no_match(spark):
+    # The first words of many items together come near all of them and equal none.
+    items = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(30)]
+    docs = spark.createDataFrame([(1, " ".join(" ".join(t.split()[:2]) for t in items), "x")], SCHEMA)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert find_benchmark_items(docs, benchmark).count() == 0
+
+
 def test_empty_tables_and_answers(spark):
     docs = spark.createDataFrame([(None, "the small river runs past eleven old mills", "x")] * 2, SCHEMA)
     item = [(1, "the small river runs past eleven old mills", "eleven"), (2, "the small river runs past old mills", "forty")]

@@ -6,7 +6,7 @@ import random
 import pytest
 import tiktoken
 
-from millrace.llm.byte_pairs import PATTERN, encoder, read_ranks, round_trip
+from millrace.llm.byte_pairs import PATTERN, decode, encode, encoder, read_ranks, round_trip
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,12 @@ def test_equals_the_library(spark, library):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_stored_ids_decode(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(odd_texts())], "doc_id long, text string")
+    decoded = decode(encode(docs)).join(docs, "doc_id")
+    assert decoded.filter("decoded <> cast(coalesce(text, '') as binary)").count() == 0
+
+
 def test_both_ways_to_merge_agree():
     own = encoder(read_ranks())
     rng = random.Random(8)
