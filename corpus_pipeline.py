@@ -47,7 +47,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them again."""
-    encoded = byte_pairs.decode(byte_pairs.encode(docs))
+    encoded = byte_pairs.encode(docs, back=True)
     return encoded.select("doc_id", "tokens", F.sha2("decoded", 256).alias("text_sha256"))
 
 
