@@ -37,3 +37,10 @@ def ntz_micros(col) -> Column:
         + F.minute(c).cast("long") * F.lit(60_000_000)
         + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
     )
+
+
+def hour_start(col) -> Column:
+    """The full hour at or before a zone-free value, by its own clock fields."""
+    c = _c(col)
+    text = F.concat_ws(" ", F.to_date(c).cast("string"), F.format_string("%02d:00:00", F.hour(c)))
+    return F.when(c.isNotNull(), text.cast("timestamp_ntz"))

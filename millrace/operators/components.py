@@ -25,7 +25,6 @@ def connected_groups(
     df: DataFrame,
     id_cols: Sequence[str],
     link_keys: Sequence[Column],
-    max_rounds: int = 64,
 ) -> DataFrame:
     """One row per distinct ``id_cols`` value with its group.
 
@@ -48,7 +47,7 @@ def connected_groups(
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
     labels = materialize(keyed.select(F.col("_vid").alias("v"), F.col("_vid").alias("l")))
-    for _ in range(max_rounds):
+    while True:
         neighbour = both.join(labels.select(F.col("v").alias("b"), F.col("l").alias("_lb")), "b")
         best = neighbour.groupBy(F.col("a").alias("v")).agg(F.min("_lb").alias("_m"))
         # Hooking: a tree's root also takes the smallest label any member sees,

@@ -1,11 +1,10 @@
-"""Join helpers: size-checked broadcast, either-key join, key resolution.
+"""Join helpers: either-key join, key resolution.
 
 Joins to dimension tables carry no broadcast hint: Spark broadcasts a side
 whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
 adaptive execution switches a planned shuffle join to a broadcast once the
 side's actual size is known. Both are size checks, so a dimension that grows
-falls back to a shuffle join by itself. :func:`broadcast_if_small` is for
-callers that want the check made explicitly, at the cost of one small job.
+falls back to a shuffle join by itself.
 """
 
 from __future__ import annotations
@@ -15,20 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after proving ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted and joins by shuffle (AQE may still pick a broadcast at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def resolve_keys(
     df: DataFrame,

@@ -146,6 +146,11 @@ def corr_matrix(df: DataFrame, columns: Sequence[str], labels: dict | None = Non
         F.regr_sxx("_y", "_x").alias("sxx"),
         F.regr_syy("_y", "_x").alias("syy"),
     )
+    k = len(cols)  # every pair has a row, also when no input row has both values
+    pairs = df.sparkSession.range(k * k).select(
+        F.floor(F.col("id") / k).cast("int").alias("_i"), (F.col("id") % k).cast("int").alias("_j")
+    )
+    m = pairs.filter("_i <= _j").join(m, ["_i", "_j"], "left")
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
     r = F.when(ok & (F.col("_i") == F.col("_j")), F.lit(1.0)).when(
@@ -231,7 +236,7 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], rel_tol: float = 1e-10) -> Ols
     m = _moments(data, names)
     n = int(m["n"])
     k = len(xs)
-    means = np.array([m[f"m_{i}"] or 0.0 for i in range(k + 1)], dtype=float)
+    means = np.array([m.get(f"m_{i}") or 0.0 for i in range(k + 1)], dtype=float)
     cov = np.zeros((k + 1, k + 1))
     for i in range(k + 1):
         for j in range(i, k + 1):
@@ -280,7 +285,7 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], rel_tol: float = 1e-10) -> Ols
     rows = []
     xbar = means[kept] if kept else np.zeros(0)
     var0 = s2 * (1.0 / n + (xbar @ inv @ xbar if kept else 0.0)) if n > 0 else float("nan")
-    rows.append(("const",) + stats(float(intercept), var0))
+    rows.append(("const",) + (stats(float(intercept), var0) if n else (None,) * 6))
     coef = {"const": float(intercept)}
     pos = {j: i for i, j in enumerate(kept)}
     for j, name in enumerate(xs):

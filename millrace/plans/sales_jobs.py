@@ -42,6 +42,12 @@ def plan(spark: SparkSession, source_dir: str, run_ts=None, with_customers: bool
     )
 
 
+def rejections(src: SalesSources) -> DataFrame:
+    """Branch orders and lines that can't be loaded, with reasons."""
+    checked = sl.checked_orders(sl.branch_orders(src.branch_orders), src.sales_staff)
+    return sl.rejections(checked, src.branch_lines.distinct(), src.product_list)
+
+
 class ConsolidationLoad:
     """Append consolidated customers, orders and lines under ``targets``."""
 
@@ -125,6 +131,10 @@ class ConsolidationLoad:
         )
         write_batch(lines, self._path("lines"), self.batch_id)
 
+    def write_rejected(self) -> None:
+        """Refused orders and lines of the extracts as this batch found them."""
+        write_batch(rejections(self.src), self._path("rejected"), self.batch_id)
+
     def _next_line_id(self) -> int:
         return self._last_key("max_olid") + 1
 
@@ -148,6 +158,7 @@ class ConsolidationLoad:
         self.write_customers(c)
         self.write_orders(c)
         self.write_lines()
+        self.write_rejected()
         self.commit()
         return True
 
@@ -191,7 +202,7 @@ def consolidated_order_lines(spark: SparkSession, source_dir: str, run_ts=None)
 
 def rejected_branch_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Branch orders and lines the consolidation refuses, with reasons."""
-    return plan(spark, source_dir).rejected
+    return rejections(SalesSources(spark, source_dir))
 
 
 def resume_consolidation(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:

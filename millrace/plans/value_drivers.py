@@ -24,9 +24,6 @@ BASE_MEASURES = [
 
 COLOR_MEASURES = ["customer_age", "customer_since", "customer_income"]
 
-# Most indicator columns a categorical driver may expand into.
-MAX_LEVELS = 500
-
 
 def value_driver_data(customers: DataFrame, values: DataFrame) -> DataFrame:
     """Customers joined to their value, with the numeric type code and tenure year."""
@@ -43,20 +40,16 @@ def value_driver_data(customers: DataFrame, values: DataFrame) -> DataFrame:
     )
 
 
-def one_hot(df: DataFrame, column: str, drop_first: bool = True, max_levels: int = MAX_LEVELS):
+def one_hot(df: DataFrame, column: str, drop_first: bool = True):
     """0/1 indicator per distinct non-null value (code point order), less the
     first when ``drop_first``. Null gives all zeros.
 
-    The levels are a distinct of one column; their number is checked against
-    ``max_levels`` before they reach the driver. Spark column names ignore
+    The levels are a distinct of one column; each becomes a column. Spark column names ignore
     case, so ``Blue`` and ``blue`` get positional column names; the returned
     labels map each column to its display name ``<column>_<value>``.
     Returns the frame, the indicator columns and the labels.
     """
-    levels_df = df.select(column).dropna().distinct()
-    found = levels_df.limit(max_levels + 1).collect()
-    if len(found) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels")
+    found = df.select(column).dropna().distinct().collect()
     levels = sorted((r[0] for r in found), key=lambda s: s.encode("utf-8"))
     if drop_first:
         levels = levels[1:]

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from millrace.functions.times import hour_start
 from millrace.operators.choose import pick_one
 from millrace.plans import sportsbook as sb
 from millrace.plans.sportsbook_reports import EXPOSURE_COLUMNS, bet_sides, exposure_aggregates
@@ -64,7 +65,7 @@ def _game_contrib(settled: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def _hourly_contrib(settled: DataFrame, games: DataFrame) -> DataFrame:
-    return settled.groupBy(F.date_trunc("hour", F.col("placed_at")).cast("timestamp_ntz").alias("window_start")).agg(
+    return settled.groupBy(hour_start("placed_at").alias("window_start")).agg(
         F.count("*").cast("long").alias("n_bets"),
         F.coalesce(F.sum(F.col("bet_amount").cast("long")), F.lit(0).cast("long")).alias("total_stake"),
         F.count("bet_amount").cast("long").alias("n_stakes"),
@@ -157,11 +158,11 @@ class BetStreamProcessor:
 
 def bet_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "bet_log*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The bet log files of ``source_dir`` as a stream of rows."""
-    reader = spark.readStream.schema(BET_LOG_SCHEMA).option("pathGlobFilter", file_glob)
+    """The bet log of ``source_dir`` as a stream of rows: single files, or folders of part files."""
+    reader = spark.readStream.schema(BET_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{file_glob}")
 
 
 def run_bet_stream(stream: DataFrame, processor: BetStreamProcessor, checkpoint: str,

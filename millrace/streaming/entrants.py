@@ -96,7 +96,7 @@ def run_stream(stream: DataFrame, processor: EntrantStreamProcessor, checkpoint:
 def landing_lines_stream(spark: SparkSession, source_dir: str, file_glob: str = "landing_lines*.parquet") -> DataFrame:
     """Extracted landing lines (file_name, line_no, line) arriving as Parquet files."""
     schema = read_table(spark, source_dir, "landing_lines").schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(source_dir)
+    return spark.readStream.schema(schema).parquet(f"{source_dir}/{file_glob}")
 
 
 def stream_folder_ingest(spark: SparkSession, folder: str, ledger: DataFrame, root: str,
