@@ -19,26 +19,31 @@ from pyspark.sql import functions as F
 from millrace.session import materialize
 
 
+def smallest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Union-find over the links ``a[i]``-``b[i]``: each id but the smallest of its set, with that smallest."""
+    ids, places = np.unique(np.stack([a, b]), return_inverse=True)
+    parent = list(range(len(ids)))
+
+    def find(x: int) -> int:
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for x, y in places.reshape(2, -1).T.tolist():
+        x, y = find(x), find(y)
+        if x != y:
+            parent[max(x, y)] = min(x, y)
+    roots = np.array([find(x) for x in range(len(ids))], np.int64)
+    child = roots != np.arange(len(ids))
+    return ids[child], ids[roots[child]]
+
+
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of one batch as a forest: each id once, with the smallest id of its set."""
     for batch in batches:
-        ends = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
-        ids, places = np.unique(ends, return_inverse=True)
-        parent = list(range(len(ids)))
-
-        def find(x: int, parent: list[int] = parent) -> int:
-            while parent[x] != x:
-                parent[x] = parent[parent[x]]
-                x = parent[x]
-            return x
-
-        for a, b in places.reshape(2, -1).T.tolist():
-            a, b = find(a), find(b)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-        roots = np.array([find(x) for x in range(len(ids))], np.int64)
-        child = roots != np.arange(len(ids))
-        yield pa.record_batch([pa.array(ids[child]), pa.array(ids[roots[child]])], names=["id", "parent"])
+        ids, roots = smallest_linked(batch.column(0).to_numpy(), batch.column(1).to_numpy())
+        yield pa.record_batch([pa.array(ids), pa.array(roots)], names=["id", "parent"])
 
 
 def linked_groups(links: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ all texts of a block together, and a text takes no further step once all its
 slots are filled: long texts need one or two.
 
 *Candidates.* Rows of slots are hashed into bands; equal bands make a bucket.
-Pairs inside a bucket are never listed. Each round tests a bucket's members
-against a few pivots only, on full sets, then drops the pivots and every bucket
-whose members are all in one group already. Dense buckets collapse in the first
-round; the number of pivots grows for those that do not. No bucket is capped,
-and no member leaves before it was tested against all others outside its group.
+First every member is tested against one pivot of its bucket, on full sets. That
+joins most copies, and buckets whose members are all in one group are done. The
+members of the others mostly share a passage without being copies. They are
+dealt into cells of bounded size, so that each two members meet in a cell, and
+one matrix product counts the shingles that any two of a cell have in common.
+A cell gives back at most one link for each member. No bucket is capped.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.groups import linked_groups
+from millrace.llm.groups import linked_groups, smallest_linked
 from millrace.llm.words import Block, blocks, mix
 from millrace.session import materialize
 
@@ -37,6 +39,9 @@ PERCENT = 75
 SLOTS = 256
 #: Five rows a band: a pair at 0.75 shares none of the 51 bands once in a million times.
 BAND_ROWS = 5
+#: Members, and shingles of all members, that one side of a cell holds on average at most.
+CELL_MEMBERS = 1024
+CELL_SHINGLES = 1 << 20
 
 _FREE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = 0x9E3779B97F4A7C15
@@ -129,35 +134,59 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(shared * 100 >= union * percent).select("id", "pivot")
 
 
+def _linked_in_cell(cell: pa.Table, percent: int) -> pa.Table:
+    """Links between the two parts of a cell, or inside its only part, that join different groups."""
+    ids, group, part = (cell.column(c).to_numpy() for c in ("id", "group", "part"))
+    size = pc.list_value_length(cell.column("shingles")).to_numpy().astype(np.int64)
+    text = np.repeat(np.arange(len(ids)), size)
+    _, column, uses = np.unique(
+        pc.list_flatten(cell.column("shingles")).to_numpy(), return_inverse=True, return_counts=True
+    )
+    common = uses > 1  # the others are in one text only
+    text, column = text[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column)
+    text, column = text[order], column[order]
+    left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+    shared = np.zeros((len(left), len(right)))
+    for start in range(0, int(common.sum()), 4096):
+        here = slice(*np.searchsorted(column, [start, start + 4096]))
+        has = np.zeros((len(ids), 4096), np.float32)
+        has[text[here], column[here] - start] = 1
+        shared += has[left] @ has[right].T
+    union = size[left][:, None] + size[right] - shared
+    a, b = np.nonzero((shared * 100 >= union * percent) & (group[left][:, None] != group[right]))
+    child, root = smallest_linked(ids[left[a]], ids[right[b]])
+    return pa.table({"id": child, "pivot": root})
+
+
 def _links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between distinct sets, enough to connect all that are similar."""
     ends = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
     ends = ends.filter(F.col("pivot") < F.col("last")).drop("last")
-    left = materialize(members.join(ends, "bucket"))
-    sets = materialize(
-        texts.join(left.select("id").distinct(), "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>")
+    left = materialize(members.join(ends, "bucket").filter(F.col("id") != F.col("pivot")))
+    named = left.select("id").unionByName(left.select(F.col("pivot").alias("id"))).distinct()
+    sets = materialize(texts.join(named, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"))
+    links = materialize(_similar(left.select("id", "pivot").distinct(), sets, percent))
+
+    rest = left.drop("pivot").join(linked_groups(links), "id", "left")
+    rest = rest.withColumn("group", F.coalesce("group", "id"))
+    mixed = rest.groupBy("bucket").agg(
+        F.min("group").alias("low"),
+        F.max("group").alias("high"),
+        F.ceil(F.greatest(F.count("*") / CELL_MEMBERS, F.sum("n_shingles") / CELL_SHINGLES)).alias("parts"),
     )
-    pairs = left.filter(F.col("id") != F.col("pivot")).select("id", "pivot").distinct()
-    links = materialize(_similar(pairs, sets, percent))
-    left = left.filter(F.col("id") != F.col("pivot")).select("bucket", "id")
-    pivots_a_bucket = 1
-    while True:
-        pivots_a_bucket *= 8
-        grouped = left.join(linked_groups(links), "id", "left").withColumn("group", F.coalesce("group", "id"))
-        mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-        mixed = mixed.filter(F.col("low") < F.col("high")).select("bucket")
-        grouped = materialize(grouped.join(mixed, "bucket", "left_semi"))
-        part = F.pmod(F.xxhash64("id"), F.lit(pivots_a_bucket))
-        pivots = grouped.groupBy("bucket", part.alias("part")).agg(F.min(F.struct("id", "group")).alias("p"))
-        pivots = materialize(pivots.select("bucket", F.col("p.id").alias("pivot"), F.col("p.group").alias("its")))
-        if pivots.isEmpty():
-            return links
-        tested = grouped.join(pivots, "bucket").filter(F.col("group") != F.col("its"))
-        pairs = tested.select(F.least("id", "pivot").alias("id"), F.greatest("id", "pivot").alias("pivot"))
-        links = materialize(links.unionByName(_similar(pairs.distinct(), sets, percent)))
-        left = grouped.select("bucket", "id").join(
-            pivots.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti"
-        )
+    mixed = mixed.filter(F.col("low") < F.col("high")).select("bucket", "parts")
+    dealt = rest.join(mixed, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    cells = dealt.select(
+        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "group"
+    )
+    found = (
+        cells.join(sets, "id")
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(lambda cell: _linked_in_cell(cell, percent), "id long, pivot long")
+    )
+    return links.unionByName(found)
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", percent: int = PERCENT) -> DataFrame:
@@ -179,7 +208,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", percent: int =
     named = signed.filter(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     first = named.groupBy(*key).agg(F.min("id").alias("first"))
     own = named.join(first.select(F.col("first").alias("id")), "id", "left_semi")
-    members = own.select(F.explode("bands").alias("bucket"), "id").distinct()
+    members = own.select(F.explode("bands").alias("bucket"), "id", "n_shingles").distinct()
     groups = linked_groups(_links(members, texts, percent))
     sets = first.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         *key, F.coalesce("group", "first").alias("group")
