@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.session import materialize
 
+RANGE = "_mr_range"
 _POS = "_mr_pos"
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -25,6 +26,25 @@ def _cols(order_by: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
+def in_ranges(df: DataFrame, order_by: Sequence, ranges: int | None = None) -> DataFrame:
+    """Cut rows into ``ranges`` stretches of ``order_by`` (by default one for each
+    shuffle partition), numbered upwards in column :data:`RANGE`.
+
+    Rows equal in ``order_by`` share a range. The rows are written, because a
+    second run could cut elsewhere.
+    """
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(n, *_cols(order_by)).withColumn(RANGE, F.spark_partition_id()))
+
+
+def carry(rows: DataFrame, ranged: DataFrame, total, value: str, name: str) -> DataFrame:
+    """Add to ``rows`` the ``total`` (such as ``F.sum``) of ``value`` over all
+    earlier ranges of ``ranged``; null in the first range. One row for each range is joined."""
+    per_range = ranged.groupBy(RANGE).agg(total(value).alias("_total"))
+    earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.join(per_range.select(RANGE, total("_total").over(earlier).alias(name)), RANGE)
+
+
 def assign_keys(
     df: DataFrame,
     name: str,
@@ -52,12 +72,12 @@ def assign_keys(
     )
     if not counts:
         return positioned.drop(_POS).withColumn(name, F.lit(None).cast("long"))
-    offsets, running = [], 0
+    offsets, running = [0] * (counts[-1][0] + 1), 0
     for p, c in counts:
-        offsets += [F.lit(p), F.lit(running)]
+        offsets[p] = running
         running += c
     within = F.col(_POS).bitwiseAND(F.lit((1 << _PART_BITS) - 1))
-    key = F.lit(start).cast("long") + F.element_at(F.create_map(*offsets), part) + within
+    key = F.lit(start).cast("long") + F.get(F.lit(offsets).cast("array<long>"), part.cast("int")) + within
     return positioned.withColumn(name, key).drop(_POS)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from millrace.operators.distributions import f_sf, t_quantile, t_two_sided_p
-from millrace.operators.keys import assign_keys
+from millrace.operators.keys import RANGE, assign_keys, carry, in_ranges
 
 DEFAULT_QUANTILES = (0.25, 0.5, 0.75)
 
@@ -38,38 +38,36 @@ def exact_quantiles(
 
     The quantile ``q`` of ``n`` ascending values is the order statistic at
     position ``1 + (n - 1) q``, interpolated between its neighbours (as pandas
-    does). Rows are globally ranked by ``(keys, value)`` with a distributed
-    range sort; each group's first rank and size then locate the two order
-    statistics needed per quantile, which are fetched by an equi-join on rank.
-    Returns one row per group with a column per quantile (``q25``, ``q50``, ...).
+    does). Equal values are counted first, so a value that fills most rows is one
+    row from then on. Running counts over ranges of ``(keys, value)`` tell which
+    positions each value holds. Returns one row per group with a column per
+    quantile (``q25``, ``q50``, ...).
     """
     keys = list(keys)
     base = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = assign_keys(base, "_rank", [*keys, "_v"])
-    groups = ranked.groupBy(*keys).agg(F.min("_rank").alias("_first"), F.count("*").alias("_n"))
-    wanted_structs = []
+    order = [*keys, "_v"]
+    ranged = in_ranges(base.groupBy(*order).agg(F.count("*").alias("_n")), order)
+    upto = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = carry(ranged.withColumn("_last", F.sum("_n").over(upto)), ranged, F.sum, "_n", "_before")
+    counted = counted.withColumn("_last", F.col("_last") + F.coalesce("_before", F.lit(0)))
+    groups = counted.groupBy(*keys).agg(F.sum("_n").alias("_size"), F.max("_last").alias("_end"))
+    groups = groups.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_size", "_end")
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    placed = counted.join(groups, same)
+    last = F.col("_last") - F.col("_end") + F.col("_size")  # position inside the group
+
+    def at(position):
+        return F.max(F.when((position <= last) & (position > last - F.col("_n")), F.col("_v")))
+
+    picked = []
     for q in quantiles:
-        pos = F.lit(1.0) + (F.col("_n") - 1).cast("double") * F.lit(float(q))
-        lo = F.floor(pos).cast("long")
-        wanted_structs.append(
-            F.struct(
-                F.lit(_qname(q)).alias("_q"),
-                (F.col("_first") + lo - 1).alias("_lo"),
-                (F.col("_first") + F.ceil(pos).cast("long") - 1).alias("_hi"),
-                (pos - lo).alias("_frac"),
-            )
-        )
-    gid_cols = [F.col(k) for k in keys]
-    wanted = groups.select(*gid_cols, F.col("_first"), F.inline(F.array(*wanted_structs)))
-    values = ranked.select(F.col("_rank"), F.col("_v"))
-    lo_v = values.withColumnRenamed("_rank", "_lo").withColumnRenamed("_v", "_vlo")
-    hi_v = values.withColumnRenamed("_rank", "_hi").withColumnRenamed("_v", "_vhi")
-    picked = wanted.join(lo_v, "_lo").join(hi_v, "_hi")
-    interp = picked.select(
-        "_first", "_q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_val")
-    )
-    pivoted = interp.groupBy("_first").pivot("_q", [_qname(q) for q in quantiles]).agg(F.first("_val"))
-    return groups.join(pivoted, "_first").drop("_first", "_n")
+        position = F.lit(1.0) + (F.col("_size") - 1).cast("double") * F.lit(float(q))
+        share = F.max(position - F.floor(position))
+        low, high = at(F.floor(position)), at(F.ceil(position))
+        picked.append((low + (high - low) * share).alias(_qname(q)))
+    return placed.groupBy(*keys).agg(*picked)
 
 
 def describe_groups(

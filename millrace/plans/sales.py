@@ -88,12 +88,14 @@ def consolidate(
     order_start: int = 1,
     line_start: int = 1,
     with_lines: bool = True,
-    with_customers: bool = True,
+    numbered: bool = True,
 ) -> Consolidation:
     """Plan one consolidation run.
 
-    With ``with_customers=False`` no new customers are keyed and orders of new
-    customers carry a null ``custid``; order ids and lines are unchanged.
+    With ``numbered=False`` no row gets a new number, which spares reports that
+    never show one the sorting and writing: an order's id is then a struct that
+    tells orders apart, lines have none, and new customers' orders have no
+    ``custid``.
     ``loaded_orders`` (``site``, ``txid``) are orders an earlier run already
     loaded: they are skipped, and so are their lines. ``added_customers`` are
     customers earlier runs added; their names match like central ones.
@@ -109,11 +111,10 @@ def consolidate(
     if added_customers is not None:
         known = known.unionByName(added_customers.select("custid", "custfname", "custlname"))
     matched = resolve_keys(valid, known, [("_cfirst", "custfname"), ("_clast", "custlname")], "custid", "_known_id")
-    if with_customers:
+    if numbered:
         # Both the new customers and the keyed orders read these rows: write them once.
         matched = materialize(matched)
 
-    if with_customers:
         # New customers: one per unknown name, attributes from its earliest order.
         unknown = matched.filter(F.col("_known_id").isNull())
         earliest = pick_one(
@@ -140,11 +141,12 @@ def consolidate(
         with_cust = matched.join(
             new_ids, (matched["_cfirst"] == new_ids["_nf"]) & (matched["_clast"] == new_ids["_nl"]), "left"
         ).withColumn("custid", F.coalesce("_known_id", "_new_id"))
+        keyed = assign_keys(with_cust, "_new_orderid", ["site_rank", "orderid"], start=order_start)
     else:
-        # Reports that never read the customer id skip keying new customers.
         customers = None
-        with_cust = matched.withColumn("custid", F.col("_known_id"))
-    keyed = assign_keys(with_cust, "_new_orderid", ["site_rank", "orderid"], start=order_start)
+        # An order may be there in several versions, each an order of its own.
+        version = F.struct("site", "orderid", F.xxhash64(*raw_orders.columns))
+        keyed = matched.withColumns({"custid": F.col("_known_id"), "_new_orderid": version})
     orders = keyed.select(
         F.col("_new_orderid").alias("orderid"),
         F.col("custid").cast("long"),
@@ -159,7 +161,7 @@ def consolidate(
     )
 
     lines = raw_lines.distinct()
-    central_lines = attach_lines(orders, lines, products, line_start) if with_lines else None
+    central_lines = attach_lines(orders, lines, products, line_start, numbered) if with_lines else None
     return Consolidation(customers, orders, central_lines, rejections(checked, lines, products))
 
 
@@ -173,12 +175,15 @@ def loadable_orders(raw_orders: DataFrame, staff: DataFrame, loaded_orders: Data
     return todo
 
 
-def attach_lines(orders: DataFrame, lines: DataFrame, products: DataFrame, line_start: int = 1) -> DataFrame:
+def attach_lines(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, line_start: int = 1, numbered: bool = True
+) -> DataFrame:
     """Central lines: branch lines of the given central orders, matched on
     ``(site, source id)``, with product ids, unit price and the order's promise date.
 
     ``orders`` carries ``orderid``, ``site``, ``txid`` and ``_promisedate``.
     Lines of other orders and lines whose product is unknown are not loaded.
+    Without ``numbered`` every ``olid`` is null.
     """
     lines = lines.distinct()
     order_map = orders.select(
@@ -187,15 +192,11 @@ def attach_lines(orders: DataFrame, lines: DataFrame, products: DataFrame, line_
     attached = lines.join(order_map, (lines["site"] == order_map["_os"]) & (lines["orderid"] == order_map["_ot"]))
     with_product = resolve_keys(attached, products, [("prodname", "prodname")], "prodid", "productid")
     loadable = with_product.filter(F.col("productid").isNotNull())
-    keyed_lines = assign_keys(
-        loadable,
-        "olid",
-        [
-            F.col("_central_id").asc(), F.col("prodname").asc_nulls_first(), F.col("qty").asc_nulls_first(),
-            F.col("linetotal").asc_nulls_first(), F.col("builtdate").asc_nulls_first(),
-        ],
-        start=line_start,
-    )
+    if numbered:
+        order = ["_central_id", *[F.col(c).asc_nulls_first() for c in ("prodname", "qty", "linetotal", "builtdate")]]
+        keyed_lines = assign_keys(loadable, "olid", order, start=line_start)
+    else:
+        keyed_lines = loadable.withColumn("olid", F.lit(None).cast("long"))
     price = F.round(F.try_divide(F.col("linetotal").cast("decimal(18,2)"), F.col("qty").cast("decimal(10,0)")), 2)
     return keyed_lines.select(
         "olid",

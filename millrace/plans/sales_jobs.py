@@ -33,12 +33,12 @@ def _default_ts(run_ts):
     return run_ts or dt.datetime.now().replace(microsecond=0)
 
 
-def plan(spark: SparkSession, source_dir: str, run_ts=None, with_customers: bool = True) -> sl.Consolidation:
+def plan(spark: SparkSession, source_dir: str, run_ts=None, numbered: bool = True) -> sl.Consolidation:
     """The consolidation of the given extracts into empty central order tables."""
     s = SalesSources(spark, source_dir)
     return sl.consolidate(
         s.branch_orders, s.branch_lines, s.sales_staff, s.product_list, s.central_customers, _default_ts(run_ts),
-        with_customers=with_customers,
+        numbered=numbered,
     )
 
 
@@ -262,7 +262,7 @@ def consolidation_audit(spark: SparkSession, source_dir: str, run_ts=None, day:
 
 
 def delay_satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = plan(spark, source_dir, with_customers=False)
+    c = plan(spark, source_dir, numbered=False)
     return sl.delay_satisfaction(c.orders, c.lines)
 
 
@@ -272,21 +272,21 @@ def delay_satisfaction_correlation(spark: SparkSession, source_dir: str) -> Data
 
 def upsell_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     s = SalesSources(spark, source_dir)
-    c = plan(spark, source_dir, with_customers=False)
+    c = plan(spark, source_dir, numbered=False)
     return sl.upsell_by_seller(c.orders, c.lines, s.sales_staff, s.product_list)
 
 
 def seller_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = plan(spark, source_dir, with_customers=False)
+    c = plan(spark, source_dir, numbered=False)
     return sl.seller_monthly_sales(c.orders, c.lines)
 
 
 def category_site_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     s = SalesSources(spark, source_dir)
-    c = plan(spark, source_dir, with_customers=False)
+    c = plan(spark, source_dir, numbered=False)
     return sl.category_site_revenue(c.orders, c.lines, s.product_list)
 
 
 def build_delay_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sl.build_delay_by_product(plan(spark, source_dir, with_customers=False).lines)
+    return sl.build_delay_by_product(plan(spark, source_dir, numbered=False).lines)
 

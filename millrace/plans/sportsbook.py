@@ -2,14 +2,13 @@
 
 Each loader is a lazy plan from the raw extract to the typed target table.
 Rows a loader cannot accept are returned by a companion ``*_rejects`` plan
-instead of aborting the load. The small dimensions (teams, stadiums, games)
-are broadcast only after their size is checked; the bet table is the only one
-that grows with the business and is never broadcast.
+instead of aborting the load. No join carries a broadcast hint: Spark checks
+sizes itself, and the bet table grows with the business.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.rules import (
@@ -119,12 +118,8 @@ def _candidate_games(spread_scores: DataFrame, franchises: DataFrame, first_seas
 def _flag_games(spread_scores: DataFrame, franchises: DataFrame, first_season: int) -> DataFrame:
     cand = _candidate_games(spread_scores, franchises, first_season)
     both = F.col("_home_id").isNotNull() & F.col("_away_id").isNotNull()
-    # Distinct rows sharing one key conflict; only a handful of keys can, so the
-    # per-key count is a small aggregate joined back.
-    per_key = (
-        cand.filter(both).groupBy("_key").agg(F.count("*").alias("_rows_with_key"))
-    )
-    flagged = cand.join(per_key, "_key", "left")
+    # Distinct rows sharing one key conflict; a key has a handful of rows.
+    flagged = cand.withColumn("_rows_with_key", F.count_if(both).over(Window.partitionBy("_key")))
     reasons = F.array_compact(
         F.array(
             F.when(F.col("_home_id").isNull(), F.lit("team_home")),
@@ -304,10 +299,19 @@ def settle(bets: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def _loadable_bets(bet_log: DataFrame, first_bet_id: int | None) -> DataFrame:
+    return choose_bet_versions(bet_log, first_bet_id).dropna(subset=["customer_id", "game_id", "bet_amount"])
+
+
+def charged_bets(bet_log: DataFrame, first_bet_id: int | None = FIRST_BET_ID) -> DataFrame:
+    """Loaded bets with their commission but no ``result``, for reports that don't
+    ask who won: the games aren't read."""
+    return _loadable_bets(bet_log, first_bet_id).withColumn("commission", tiered_fee("bet_amount"))
+
+
 def settled_bets(bet_log: DataFrame, games: DataFrame, first_bet_id: int | None = FIRST_BET_ID) -> DataFrame:
     """Loaded bets with the kept row's ``placed_at`` (used by time-based reports)."""
-    chosen = choose_bet_versions(bet_log, first_bet_id).dropna(subset=["customer_id", "game_id", "bet_amount"])
-    return settle(chosen, games).select(*BET_COLUMNS, "placed_at")
+    return settle(_loadable_bets(bet_log, first_bet_id), games).select(*BET_COLUMNS, "placed_at")
 
 
 def load_bets(bet_log: DataFrame, games: DataFrame, first_bet_id: int = FIRST_BET_ID) -> DataFrame:

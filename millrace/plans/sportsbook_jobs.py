@@ -47,6 +47,9 @@ class Sources:
     def bets(self) -> DataFrame:
         return sb.load_bets(self.bet_log, self.games())
 
+    def charged(self) -> DataFrame:
+        return sb.charged_bets(self.bet_log)
+
     def bets_with_time(self) -> DataFrame:
         return sb.settled_bets(self.bet_log, self.games())
 
@@ -154,12 +157,12 @@ def check_bettor_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def high_commission_share(spark: SparkSession, source_dir: str, threshold: int = 20000) -> DataFrame:
     src = Sources(spark, source_dir)
-    return rep.high_commission_share(src.bets(), src.customers(), threshold)
+    return rep.high_commission_share(src.charged(), src.customers(), threshold)
 
 
 def top_commission_customers(spark: SparkSession, source_dir: str, threshold: int = 20000, k: int = 20) -> DataFrame:
     src = Sources(spark, source_dir)
-    return rep.top_commission_customers(src.bets(), src.customers(), threshold, k)
+    return rep.top_commission_customers(src.charged(), src.customers(), threshold, k)
 
 
 def top_win_rates(spark: SparkSession, source_dir: str, min_bets: int = 6, k: int = 10) -> DataFrame:
@@ -174,14 +177,12 @@ def costliest_customers(spark: SparkSession, source_dir: str, k: int = 20) -> Da
 
 def weekly_book_results(spark: SparkSession, source_dir: str, season: int = 2023) -> DataFrame:
     src = Sources(spark, source_dir)
-    games = src.games()
-    return rep.weekly_book_results(games, sb.load_bets(src.bet_log, games), season)
+    return rep.weekly_book_results(src.games(), src.charged(), season)
 
 
 def team_season_record(spark: SparkSession, source_dir: str, season: int = 2023) -> DataFrame:
     src = Sources(spark, source_dir)
-    games = src.games()
-    return rep.team_season_record(sb.load_franchises(src.franchises), games, sb.load_bets(src.bet_log, games), season)
+    return rep.team_season_record(src.franchises, src.games(), src.charged(), season)
 
 
 def customer_value(spark: SparkSession, source_dir: str, win_label: str = "winner") -> DataFrame:
@@ -194,8 +195,7 @@ def customer_betting_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def game_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    games = src.games()
-    return rep.game_exposure(sb.load_bets(src.bet_log, games), games)
+    return rep.game_exposure(src.charged(), src.games())
 
 
 def season_book_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,16 +213,16 @@ def late_bet_arrivals(spark: SparkSession, source_dir: str, tolerance_seconds: i
 
 
 def top_staked_games_approx(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    return rep.top_staked_games(Sources(spark, source_dir).bets(), k)
+    return rep.top_staked_games(Sources(spark, source_dir).charged(), k)
 
 
 def stake_quartiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return rep.stake_quartiles_approx(src.bets(), src.customers())
+    return rep.stake_quartiles_approx(src.charged(), src.customers())
 
 
 def bettor_activity_by_week_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rep.bettor_activity_by_week(Sources(spark, source_dir).bets_with_time())
+    return rep.bettor_activity_by_week(Sources(spark, source_dir).charged())
 
 
 # ------------------------------------------------------------ value drivers

@@ -8,12 +8,12 @@ partial aggregate, not one overloaded join task.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import percent
 from millrace.functions.times import ntz_micros
+from millrace.operators.keys import RANGE, carry, in_ranges
 
 WIN = "win"
 PUSH = "push"
@@ -243,10 +243,11 @@ def bet_sides(bets: DataFrame, games: DataFrame) -> DataFrame:
     return j.withColumn("side", side).drop("_gid", "_h", "_a")
 
 
-def exposure_aggregates():
+def exposure_aggregates(bets: F.Column | None = None):
+    """Bets, stakes by side and commission; ``bets`` counts them where a row stands for several."""
     amt = F.col("bet_amount").cast("long")
     zero = F.lit(0).cast("long")
-    out = [F.count("*").cast("long").alias("n_bets")]
+    out = [(F.count("*") if bets is None else bets).cast("long").alias("n_bets")]
     for s in ("over", "under", "home", "away", "other"):
         out.append(F.coalesce(F.sum(F.when(F.col("side") == s, amt)), zero).alias(f"stake_{s}"))
     out.append(F.sum(F.col("commission").cast("long")).alias("total_commission"))
@@ -254,8 +255,16 @@ def exposure_aggregates():
 
 
 def game_exposure(bets: DataFrame, games: DataFrame) -> DataFrame:
-    """Per game id: bets and stakes on over, under, home, away and unrecognised picks."""
-    return bet_sides(bets, games).groupBy("game_id").agg(*exposure_aggregates())
+    """Per game id: bets and stakes on over, under, home, away and unrecognised picks.
+
+    Bets are summed by game and pick first, so the join sees few rows.
+    """
+    picks = bets.groupBy("game_id", "bet_on").agg(
+        F.count("*").alias("_bets"),
+        F.sum(F.col("bet_amount").cast("long")).alias("bet_amount"),
+        F.sum(F.col("commission").cast("long")).alias("commission"),
+    )
+    return bet_sides(picks, games).groupBy("game_id").agg(*exposure_aggregates(F.sum("_bets")))
 
 
 def season_book_summary(bets: DataFrame, games: DataFrame) -> DataFrame:
@@ -307,25 +316,14 @@ def late_bet_arrivals(bet_log: DataFrame, tolerance_seconds: int = 3600, buckets
     """Bets placed more than ``tolerance_seconds`` before a bet with a smaller id.
 
     The running maximum of ``placed_at`` over smaller ids is computed without
-    a global window: ids are cut into ranges at approximate quantiles, each
+    a global window: ids are cut into ranges, one for each task; each
     range computes its own running maximum in parallel, and the maxima of
     earlier ranges (one row per range) are carried in by a small join.
     """
-    spark = bet_log.sparkSession
-    pairs = bet_log.select("bet_id", "placed_at").distinct()
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(pairs.approxQuantile("bet_id", [i / n for i in range(1, n)], 0.001))) if n > 1 else []
-    # Bucketizer finds each id's range by binary search over the cut points, JVM-side.
-    splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
-    with_b = Bucketizer(splits=splits, inputCol="_id", outputCol="_b").transform(
-        pairs.withColumn("_id", F.col("bet_id").cast("double"))
-    ).drop("_id")
-    w = Window.partitionBy("_b").orderBy("bet_id").rangeBetween(Window.unboundedPreceding, -1)
-    local = with_b.withColumn("_local_max", F.max("placed_at").over(w))
-    bucket_max = with_b.groupBy("_b").agg(F.max("placed_at").alias("_bmax"))
-    wb = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = bucket_max.withColumn("_before", F.max("_bmax").over(wb)).select("_b", "_before")
-    out = local.join(F.broadcast(carried), "_b", "left")
+    ranged = in_ranges(bet_log.select("bet_id", "placed_at").distinct(), ["bet_id"], buckets)
+    w = Window.partitionBy(RANGE).orderBy("bet_id").rangeBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local_max", F.max("placed_at").over(w))
+    out = carry(local, ranged, F.max, "placed_at", "_before")
     prior = F.greatest(F.col("_local_max"), F.col("_before"))
     late = out.withColumn("prior_max", prior).filter(
         F.col("prior_max").isNotNull()

@@ -14,7 +14,7 @@ from millrace.operators.choose import pick_one
 from millrace.operators.components import connected_groups
 from millrace.operators.distributions import f_sf, t_quantile, t_two_sided_p
 from millrace.operators.keys import assign_keys
-from millrace.operators.stats import corr_matrix, describe_groups, ols
+from millrace.operators.stats import corr_matrix, describe_groups, exact_quantiles, ols
 from millrace.plans import sportsbook_reports as rep
 
 
@@ -189,3 +189,12 @@ def test_continue_keys_starts_three_after_the_maximum(spark):
     new = spark.createDataFrame([("x",), ("y",)], "name string")
     assert [r.k for r in continue_keys(new, 100, "k", ["name"]).orderBy("k").collect()] == [103, 104]
     assert [r.k for r in continue_keys(new, None, "k", ["name"]).orderBy("k").collect()] == [1, 2]
+
+
+def test_quantiles_of_repeated_values(spark):
+    groups = {"a": [1.0] * 500 + [2.0] * 499, None: [5.0], "b": [float(i % 7) for i in range(90)], "c": [3.0, 4.0]}
+    rows = [(k, v) for k, values in groups.items() for v in values] + [("a", None), ("d", None)]
+    got = exact_quantiles(spark.createDataFrame(rows, "k string, v double"), ["k"], "v")
+    assert {r.k: (r.q25, r.q50, r.q75) for r in got.collect()} == {
+        k: tuple(np.quantile(v, [0.25, 0.5, 0.75]).tolist()) for k, v in groups.items()
+    }

@@ -53,3 +53,12 @@ def test_bet_cutoff_reaches_the_scan(spark, data_root):
 def test_season_filter_reaches_the_scan(spark, data_root):
     text = plan_text(sportsbook_jobs.weekly_book_results(spark, f"{data_root}/sf0.001"))
     assert "GreaterThanOrEqual(schedule_season,2015)" in text
+
+
+def test_reports_read_only_what_they_use(spark, sf001):
+    files = sportsbook_jobs.high_commission_share(spark, sf001).inputFiles()
+    assert {table for table in ("bet_log", "bettors", "spread_scores", "franchises") for f in files if table in f} == {
+        "bet_log", "bettors",
+    }
+    files = sales_jobs.upsell_by_seller(spark, sf001).inputFiles()
+    assert all(f"{sf001}/" in f for f in files)  # no table written on the way
