@@ -26,8 +26,8 @@ from millrace.session import materialize
 
 # Load order of the branches.
 SITE_RANKS = {"NRW": 1, "MSA": 2, "PIN": 3}
-# Gap between the highest existing customer id and the first new one.
-CUSTOMER_KEY_GAP = 3
+# Gap between the highest stored customer or order id and the first new one.
+KEY_GAP = 3
 
 ORDER_COLUMNS = ["orderid", "custid", "sellerid", "odate", "ototal", "delsatisfac", "txid", "tx_ingesttimestamp", "site"]
 LINE_COLUMNS = ["olid", "orderid", "productid", "lineqty", "lineprice", "linetotal", "promisedate", "builtdate"]
@@ -126,7 +126,7 @@ def consolidate(
             [("site_rank", False), ("odate", False), ("orderid", False)],
         )
         top = known.agg(F.max("custid")).first()[0]
-        cust_start = 1 if top is None else int(top) + CUSTOMER_KEY_GAP
+        cust_start = 1 if top is None else int(top) + KEY_GAP
         new_customers = assign_keys(earliest, "custid", ["site_rank", "odate", "orderid"], start=cust_start)
         customers = new_customers.select(
             "custid",
@@ -400,3 +400,39 @@ def build_delay_by_product(lines: DataFrame) -> DataFrame:
         percent(F.col("late_lines"), F.col("built_lines")).alias("late_pct"),
         "mean_delay_late", "max_delay",
     )
+
+
+def seller_name_collisions(orders: DataFrame, staff: DataFrame) -> DataFrame:
+    """Staff members who share a full name, with the orders credited to the lowest id of that name."""
+    shared = staff.groupBy("spfname", "splname").agg(
+        F.min("spid").alias("credited_spid"), F.count("*").alias("_members")
+    ).filter(F.col("_members") > 1)
+    credited = orders.groupBy(F.col("sellerid").alias("credited_spid")).agg(F.count("*").alias("orders"))
+    return staff.join(shared, ["spfname", "splname"]).join(credited, "credited_spid", "left").select(
+        F.col("spid").cast("int"), "spfname", "splname", "sitename", F.col("termdate").cast("date"),
+        F.col("credited_spid").cast("int"), F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+    )
+
+
+def product_affinity(lines: DataFrame, products: DataFrame, anchor: str = "Trailers", extra: str = "Upgrades") -> DataFrame:
+    """Which ``extra`` products sell with which ``anchor`` products: joint orders,
+    their share of the anchor's orders, and the lift over chance.
+
+    Only an order's own products are paired, each once.
+    """
+    cats = products.select(F.col("prodid").alias("productid"), "category")
+    sold = materialize(lines.select("orderid", "productid").distinct().join(cats, "productid", "left"))
+    per_product = sold.groupBy("productid").agg(F.count("*").alias("n"))
+    anchors = sold.filter(F.col("category") == anchor).select("orderid", F.col("productid").alias("trailer_id"))
+    extras = sold.filter(F.col("category") == extra).select("orderid", F.col("productid").alias("upgrade_id"))
+    pairs = anchors.join(extras, "orderid").groupBy("trailer_id", "upgrade_id").agg(F.count("*").alias("orders_both"))
+    all_orders = sold.select(F.count_distinct("orderid")).scalar()
+    share = F.col("orders_both") / F.col("trailer_orders")
+    return (
+        pairs.join(per_product.toDF("trailer_id", "trailer_orders"), "trailer_id")
+        .join(per_product.toDF("upgrade_id", "upgrade_orders"), "upgrade_id")
+        .select(
+            F.col("trailer_id").cast("int"), F.col("upgrade_id").cast("int"), "orders_both", "trailer_orders",
+            "upgrade_orders", share.alias("share"), (share / (F.col("upgrade_orders") / all_orders)).alias("lift"),
+        )
+    )

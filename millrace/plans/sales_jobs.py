@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import ntz_lit
 from millrace.operators.components import connected_groups
 from millrace.operators.stats import corr_matrix
 from millrace.plans import sales as sl
@@ -49,10 +50,13 @@ def rejections(src: SalesSources) -> DataFrame:
 
 
 class ConsolidationLoad:
-    """Append consolidated customers, orders and lines under ``targets``."""
+    """Append consolidated customers, orders and lines under ``targets``.
 
-    def __init__(self, spark: SparkSession, source_dir: str, targets: str, run_ts=None):
-        self.spark = spark
+    With ``until``, orders dated on or after that day are left to a later load.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, targets: str, run_ts=None, until: dt.date | None = None):
+        self.spark, self.until = spark, until
         self.src = SalesSources(spark, source_dir)
         self.root = targets.rstrip("/")
         self.run_ts = _default_ts(run_ts)
@@ -88,10 +92,11 @@ class ConsolidationLoad:
         return 0 if top is None else int(top)
 
     def _consolidation(self, orders: DataFrame, with_lines: bool = True) -> sl.Consolidation:
+        last_order = self._last_key("max_orderid")
         return sl.consolidate(
             orders, self.src.branch_lines, self.src.sales_staff, self.src.product_list, self.src.central_customers,
             self.run_ts, loaded_orders=self.committed("orders", True), added_customers=self.committed("customers", True),
-            order_start=self._last_key("max_orderid") + 1,
+            order_start=last_order + sl.KEY_GAP if last_order else 1,
             line_start=self._last_key("max_olid") + 1,
             with_lines=with_lines,
         )
@@ -102,7 +107,10 @@ class ConsolidationLoad:
         if pending:
             self.batch_id = pending[0]
             return True
-        todo = sl.loadable_orders(self.src.branch_orders, self.src.sales_staff, self.committed("orders"))
+        orders = self.src.branch_orders
+        if self.until is not None:
+            orders = orders.filter(F.col("odate") < F.lit(self.until))
+        todo = sl.loadable_orders(orders, self.src.sales_staff, self.committed("orders"))
         if todo.limit(1).count() == 0:
             return False
         self.batch_id = (max(manifests) + 1) if manifests else 1
@@ -290,3 +298,30 @@ def category_site_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_delay_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     return sl.build_delay_by_product(plan(spark, source_dir, numbered=False).lines)
 
+
+def seller_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sl.seller_name_collisions(
+        plan(spark, source_dir, numbered=False).orders, SalesSources(spark, source_dir).sales_staff
+    )
+
+
+def trailer_upgrade_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sl.product_affinity(
+        plan(spark, source_dir, numbered=False).lines, SalesSources(spark, source_dir).product_list
+    )
+
+
+def merge_branch_batches(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                         first_until: dt.date = dt.date(2022, 1, 1), run_ts=None) -> DataFrame:
+    """Consolidate the orders dated before ``first_until``, then, an hour later, all of them
+    into the same tables; show each stored order with its lines and the run that loaded it."""
+    root, ts = target_dir or work_dir(spark, "sales"), _default_ts(run_ts)
+    ConsolidationLoad(spark, source_dir, root, ts, until=first_until).run()
+    load = ConsolidationLoad(spark, source_dir, root, ts + dt.timedelta(hours=1))
+    load.run()
+    n_lines = load.lines().groupBy("orderid").agg(F.count("*").alias("n_lines"))
+    first = F.col("tx_ingesttimestamp") == ntz_lit(ts)
+    return load.orders().join(n_lines, "orderid", "left").select(
+        "orderid", "site", "txid", "custid", "sellerid", "odate",
+        F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"), F.when(first, 1).otherwise(2).alias("load_run"),
+    )

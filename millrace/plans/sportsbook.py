@@ -387,6 +387,33 @@ def team_venues(teams: DataFrame, games: DataFrame, stadiums: DataFrame, season:
     )
 
 
+def stadium_name_conflicts(stadiums: DataFrame, teams: DataFrame) -> DataFrame:
+    """Stadium names listed more than once with differing attributes.
+
+    ``teams`` are back-filled. Each name comes with all its ids, the columns that
+    differ (a null differs from a value), the id that the back-fill picks, which is
+    the largest, and the teams that got it.
+    """
+    compared = [c for c in stadiums.columns if c not in ("stadium_id", "stadium_name")]
+
+    def differs(c: str):
+        some_null = (F.count(c) > 0) & (F.count(c) < F.count("*"))
+        return some_null | F.coalesce(F.min(c) != F.max(c), F.lit(False))
+
+    names = stadiums.groupBy("stadium_name").agg(
+        F.sort_array(F.collect_list("stadium_id")).alias("stadium_ids"),
+        F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in compared])).alias("differing_columns"),
+        F.max("stadium_id").alias("picked_stadium_id"),
+    ).filter(F.size("differing_columns") > 0)
+    at_home = teams.groupBy(F.col("stadium_id").cast("long").alias("picked_stadium_id")).agg(
+        F.sort_array(F.collect_list("team_name")).alias("teams")
+    )
+    return names.join(at_home, "picked_stadium_id", "left").select(
+        "stadium_name", "stadium_ids", "differing_columns", "picked_stadium_id",
+        F.coalesce("teams", F.array().cast("array<string>")).alias("teams"),
+    )
+
+
 # ------------------------------------------------------------- warehouse glue
 
 

@@ -142,6 +142,14 @@ def build_sportsbook_warehouse(spark: SparkSession, source_dir: str, target_dir:
     return spark.createDataFrame(counts, WAREHOUSE_SIZES)
 
 
+def stadium_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stadium names with differing entries, and what the back-fill makes of them."""
+    src = Sources(spark, source_dir)
+    stadiums = sb.load_venues(src.venues)
+    teams = sb.backfill_team_venues(sb.load_franchises(src.franchises), src.games(), stadiums)
+    return sb.stadium_name_conflicts(stadiums, teams)
+
+
 def check_bet_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw bets from the load cut-off that break the bet table's rules."""
     return sb.check_bet_constraints(Sources(spark, source_dir).bet_log)
@@ -225,6 +233,10 @@ def bettor_activity_by_week_approx(spark: SparkSession, source_dir: str) -> Data
     return rep.bettor_activity_by_week(Sources(spark, source_dir).charged())
 
 
+def bettor_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rep.retention_cohorts(Sources(spark, source_dir).charged())
+
+
 # ------------------------------------------------------------ value drivers
 
 

@@ -373,3 +373,24 @@ def bettor_activity_by_week(bets_with_time: DataFrame, rsd: float = 0.01) -> Dat
         F.count("*").cast("long").alias("n_bets"),
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_bettors"),
     )
+
+
+def retention_cohorts(bets: DataFrame) -> DataFrame:
+    """Per month of first bet: the customers still betting in each later month.
+
+    Bets shrink to one row per customer and month first; ``placed_at`` counts as written,
+    in no time zone.
+    """
+    month = F.trunc(F.to_date("placed_at"), "month")
+    active = bets.groupBy("customer_id", month.alias("month")).agg(F.lit(1).alias("_one"))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    months = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    counts = active.withColumn("cohort_month", cohort).groupBy("cohort_month", months.cast("int").alias("month_no")).agg(
+        F.count("*").alias("active_customers")
+    )
+    # Every customer of a cohort is active in its first month, so that count is the largest.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "month_no", "cohort_size", "active_customers",
+        percent(F.col("active_customers"), F.col("cohort_size")).cast("double").alias("retention_pct"),
+    )
