@@ -41,9 +41,9 @@ def _tree(leaves: np.ndarray) -> np.ndarray:
 
 
 class CountedText:
-    """A text with its trees of character and token sums."""
+    """A text with its trees of character and token sums, which edits change in place."""
 
-    def __init__(self, text: str, chars: list[int], tokens: list[int], count: Callable[[str], int]):
+    def __init__(self, text: str, chars: np.ndarray, tokens: np.ndarray, count: Callable[[str], int]):
         self.text, self.chars, self.tokens, self.count = text, chars, tokens, count
         self.width, self.reread = len(chars) // 2, 0
 
@@ -53,7 +53,7 @@ class CountedText:
         while node < self.width:
             node *= 2
             if at >= start + self.chars[node]:
-                start += self.chars[node]
+                start += int(self.chars[node])
                 node += 1
         return node, start
 
@@ -69,13 +69,13 @@ class CountedText:
         node, start = self._leaf(max(at - 2, 0))
         shift = len(put) - cut
         self.text = self.text[:at] + put + self.text[at + cut :]
-        last, end = node, start + self.chars[node]  # the last touched leaf, and its end in the old text
+        last, end = node, start + int(self.chars[node])  # the last touched leaf, and its end in the old text
         tokens, upto = 0, start
         pieces = PATTERN.finditer(self.text, start)
         while True:
             while last < 2 * self.width - 1 and (end < at + cut or end + shift < upto):
                 last += 1
-                end += self.chars[last]
+                end += int(self.chars[last])
             if end >= at + cut and upto == end + shift:
                 break
             piece = next(pieces)
@@ -113,6 +113,13 @@ def _with_trees(ranks) -> Callable:
     return run
 
 
+def _trees(column: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A copy of all sums in a column of trees, and each tree as a view of its part of the copy."""
+    sums = column.values.to_numpy().copy()
+    bounds = column.offsets.to_numpy()
+    return sums, [sums[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
 def _apply(ranks) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(ranks.value)
@@ -123,10 +130,11 @@ def _apply(ranks) -> Callable:
             return 1 if raw in own.ids else len(own.merge_long(raw))
 
         for batch in batches:
-            texts, chars, tokens, reread = [], [], [], []
-            columns = (batch.column(c) for c in ("text", "char_tree", "token_tree", "edits"))
-            for text, char_tree, token_tree, edits in zip(*columns, strict=True):
-                counted = CountedText(text.as_py() or "", char_tree.as_py(), token_tree.as_py(), count)
+            texts, reread = [], []
+            (char_sums, chars), (token_sums, tokens) = (_trees(batch.column(c)) for c in ("char_tree", "token_tree"))
+            rows = zip(batch.column("text"), chars, tokens, batch.column("edits"), strict=True)
+            for text, char_tree, token_tree, edits in rows:
+                counted = CountedText(text.as_py() or "", char_tree, token_tree, count)
                 later = len(counted.text)
                 edits = [e for e in edits.as_py() or [] if e is not None]
                 for e in sorted(edits, key=lambda e: e["at"] or 0)[::-1]:
@@ -134,14 +142,11 @@ def _apply(ranks) -> Callable:
                     counted.edit(at, min(max(e["cut"] or 0, 0), later - at), e["put"] or "")
                     later = at
                 texts.append(counted.text if text.is_valid or edits else None)
-                chars.append(counted.chars)
-                tokens.append(counted.tokens)
                 reread.append(counted.reread)
-            kind = pa.list_(pa.int32())
             new = {
                 "text": pa.array(texts, pa.string()),
-                "char_tree": pa.array(chars, kind),
-                "token_tree": pa.array(tokens, kind),
+                "char_tree": pa.ListArray.from_arrays(batch.column("char_tree").offsets, pa.array(char_sums)),
+                "token_tree": pa.ListArray.from_arrays(batch.column("token_tree").offsets, pa.array(token_sums)),
                 "reread": pa.array(reread, pa.int64()),
             }
             kept = {n: batch.column(n) for n in batch.schema.names if n not in (*new, "edits")}
