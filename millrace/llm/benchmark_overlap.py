@@ -1,22 +1,26 @@
 """Find benchmark items in documents, reworded ones included.
 
-*Latent space.* Benchmark items are TF-IDF vectors over their words, with
-document frequencies counted over the whole collection. A randomised SVD of
-these vectors gives a space of few dimensions: tasks multiply their items with a
-thin random matrix, and the driver adds up the products, whose size depends on
-the items' vocabulary and not on the documents.
+*Latent space.* Items are cut into pieces short enough that some passage holds
+each of them whole. Pieces are TF-IDF vectors over their words, with document
+frequencies counted over the whole collection. A randomised SVD of these vectors
+gives a space of few dimensions: tasks multiply their pieces with a thin random
+matrix, and the driver adds up the products, whose size depends on the pieces'
+vocabulary and not on the documents. No more pieces share a space than it has
+dimensions, so it holds each of them in full, however large the benchmark is.
 
 *Search.* Every document is read as overlapping passages. A passage whose words
 the items hardly use can't be near any of them: the part of its vector inside
-their vocabulary bounds its cosine. The others are projected and compared with
-all items.
+their vocabulary bounds what it can reach. The others are projected and compared
+with all pieces. A passage is near a piece if their cosine is high, or if it
+holds most of the piece's weight, whatever other words stand around it. A piece
+that occurs word for word always passes.
 
 *Check.* A near passage counts only if the words around it hold most of the
 item in the same order, by the longest common subsequence, and most of the
 item's answer.
 
 Items are handled in blocks of bounded size, so a large benchmark takes more
-passes and no more memory.
+passes over the documents and no more memory.
 """
 
 from __future__ import annotations
@@ -32,10 +36,15 @@ from pyspark.sql import functions as F
 from millrace.llm.words import ASCII_SIGNS, Block, Lookup, blocks, separators, spread
 
 ITEMS_A_BLOCK = 2000
+BYTES_A_BLOCK = 600_000
 DIMENSIONS = 256
 PASSAGE = 36
 STRIDE = 12
+#: Most words of a piece: wherever it stands, one passage holds all of it.
+PIECE = PASSAGE - STRIDE + 1
 LEAST_COSINE = 0.45
+#: Least share of a piece's weight in a passage that is near it at a lower cosine.
+LEAST_WEIGHT = 0.8
 #: Least share of an item's words found in order, and of its answer's words.
 LEAST_COMMON = 0.6
 LEAST_ANSWER = 0.5
@@ -45,6 +54,23 @@ ANSWER_WORDS = 8
 _WORDS = separators(ASCII_SIGNS)
 
 
+@dataclass
+class Pieces:
+    """Pieces of items that share a latent space; ``words`` are places in ``used``."""
+
+    items: np.ndarray
+    words: np.ndarray
+    bounds: np.ndarray
+    used: np.ndarray
+    rarity: np.ndarray
+    space: np.ndarray | None = None
+    vectors: np.ndarray | None = None
+    norms: np.ndarray | None = None
+
+    def of(self, piece: int) -> np.ndarray:
+        return self.words[self.bounds[piece] : self.bounds[piece + 1]]
+
+
 @dataclass
 class Items:
     """A block of items: their words in turn as places in the vocabulary."""
@@ -56,8 +82,7 @@ class Items:
     answers: list[np.ndarray | None]
     rarity: np.ndarray | None = None
     usual: float = 0.0
-    space: np.ndarray | None = None
-    vectors: np.ndarray | None = None
+    pieces: list[Pieces] | None = None
 
     def of(self, item: int) -> np.ndarray:
         return self.words[self.bounds[item] : self.bounds[item + 1]]
@@ -125,36 +150,64 @@ def _norms(words: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> np.ndar
 
 
 def _gram(shared) -> Callable:
-    """This task's share of A'A M, for the items' matrix A and a thin matrix M."""
+    """This task's share of A'A M, for the pieces' matrix A and a thin matrix M."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, matrix = shared.value
+        pieces, matrix = shared.value
         total = np.zeros_like(matrix)
         for batch in batches:
-            for item in batch.column("item").to_pylist():
-                words = items.of(item)
+            for piece in batch.column("piece").to_pylist():
+                words = pieces.of(piece)
                 bounds = np.array([0, len(words)])
-                weight = items.rarity[words] / _norms(words, bounds, items.rarity)
-                np.add.at(total, words, weight[:, None] * _multiply(words, bounds, items.rarity, matrix))
+                weight = pieces.rarity[words] / _norms(words, bounds, pieces.rarity)
+                np.add.at(total, words, weight[:, None] * _multiply(words, bounds, pieces.rarity, matrix))
         yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
     return run
 
 
-def latent_space(spark: SparkSession, items: Items, dimensions: int = DIMENSIONS) -> np.ndarray:
-    """Leading right singular vectors of the items' TF-IDF matrix, one column each."""
-    n = len(items.ids)
-    width = min(n, dimensions + 10, len(items.vocabulary))
-    matrix = np.random.default_rng(0).standard_normal((len(items.vocabulary), width))
-    rows = spark.range(n, numPartitions=min(4, n)).select(F.col("id").alias("item"))
+def latent_space(spark: SparkSession, pieces: Pieces) -> np.ndarray:
+    """Right singular vectors of the pieces' TF-IDF matrix, one column each."""
+    n = len(pieces.items)
+    width = min(n, len(pieces.used))
+    matrix = np.random.default_rng(0).standard_normal((len(pieces.used), width))
+    rows = spark.range(n, numPartitions=min(4, n)).select(F.col("id").alias("piece"))
     for _ in range(2):
         matrix, _ = np.linalg.qr(matrix)
-        shared = spark.sparkContext.broadcast((items, matrix))
+        shared = spark.sparkContext.broadcast((pieces, matrix))
         parts = rows.mapInArrow(_gram(shared), "total binary").collect()
         product = sum(np.frombuffer(p.total).reshape(matrix.shape) for p in parts)
         basis, matrix = matrix, product
     values, turn = np.linalg.eigh(basis.T @ product)
-    return basis @ turn[:, np.argsort(-values)[:dimensions]]
+    return basis @ turn[:, np.argsort(-values)]
+
+
+def cut_items(items: Items) -> list[Pieces]:
+    """Pieces of at most ``PIECE`` words that cover all items, by the space they share.
+
+    The last piece of a long item starts early enough to be as long as the others.
+    """
+    counts = np.diff(items.bounds)
+    number = -(-counts // PIECE)
+    item = np.repeat(np.arange(len(counts)), number)
+    length = np.minimum(counts, PIECE)[item]
+    first = items.bounds[item] + np.minimum(PIECE * spread(np.zeros(len(counts), np.int64), number), counts[item] - length)
+    out = []
+    for i in range(0, len(item), DIMENSIONS):
+        some = slice(i, i + DIMENSIONS)
+        used, words = np.unique(items.words[spread(first[some], length[some])], return_inverse=True)
+        out.append(Pieces(item[some], words, np.append(0, np.cumsum(length[some])), used, items.rarity[used]))
+    return out
+
+
+def _place(spark: SparkSession, pieces: Pieces) -> None:
+    """Give the pieces their space, whose rows carry the words' weights, and their vectors in it."""
+    weighted = latent_space(spark, pieces) * pieces.rarity[:, None]
+    vectors = np.add.reduceat(weighted[pieces.words], pieces.bounds[:-1])
+    pieces.norms = np.linalg.norm(vectors, axis=1).astype(np.float32)
+    pieces.vectors = (vectors / np.maximum(pieces.norms, 1e-9)[:, None]).astype(np.float32)
+    # The last row is for words that no piece has.
+    pieces.space = np.vstack([weighted, np.zeros(weighted.shape[1])]).astype(np.float32)
 
 
 def common_in_order(item: np.ndarray, words: np.ndarray) -> int:
@@ -184,18 +237,32 @@ def _near(items: Items, lookup: Lookup, block: Block) -> Iterator[tuple[int, int
     first = block.first[text] + STRIDE * spread(np.zeros(block.texts, np.int64), passages)
     last = np.minimum(first + PASSAGE, block.first[text + 1])
     norm = np.sqrt(np.maximum(total[last] - total[first], 1e-12))
-    bound = np.sqrt(np.maximum(inside[last] - inside[first], 0)) / norm
-    left = np.flatnonzero(bound >= LEAST_COSINE)
+    bound = np.sqrt(np.maximum(inside[last] - inside[first], 0))
+    least = min(_norms(p.words, p.bounds, p.rarity).min() for p in items.pieces)
+    left = np.flatnonzero((bound >= LEAST_COSINE * norm) | (bound >= LEAST_WEIGHT * least))
+    places = []
+    for pieces in items.pieces:
+        places.append(np.full(len(items.vocabulary) + 1, len(pieces.used)))
+        places[-1][pieces.used] = np.arange(len(pieces.used))
+    # Passages overlap, so each step of STRIDE words is projected once and serves all passages over it.
+    steps = passages + PASSAGE // STRIDE - 1
+    end = np.repeat(block.first[1:], steps)
+    begin = np.minimum(np.repeat(block.first[:-1], steps) + STRIDE * spread(np.zeros(block.texts, np.int64), steps), end)
+    begin, end = np.searchsorted(at, begin), np.searchsorted(at, np.minimum(begin + STRIDE, end))
+    step = np.arange(len(text)) + (PASSAGE // STRIDE - 1) * text
     rows = []
     for i in range(0, len(left), 4000):
         some = left[i : i + 4000]
-        low, high = np.searchsorted(at, first[some]), np.searchsorted(at, last[some])
-        words = place[spread(low, high - low)]
-        starts = np.cumsum(high - low) - (high - low)
-        vectors = np.add.reduceat(items.space[words] * items.rarity[words, None].astype(np.float32), starts)
-        cosine = vectors @ items.vectors.T / norm[some, None]
-        passage, item = np.nonzero(cosine >= LEAST_COSINE)
-        rows.append((text[some[passage]], item, first[some[passage]], last[some[passage]]))
+        over, turn = np.unique(step[some] + np.arange(PASSAGE // STRIDE)[:, None], return_inverse=True)
+        turn = turn.reshape(-1, len(some))
+        nth = begin[over] + np.arange(STRIDE)[:, None]
+        words = np.where(nth < end[over], place[np.minimum(nth, len(place) - 1)], len(items.vocabulary))
+        for pieces, own in zip(items.pieces, places, strict=True):
+            sums = sum(pieces.space[own[w]] for w in words) @ pieces.vectors.T
+            along = sum(sums[t] for t in turn)
+            needed = np.minimum(LEAST_COSINE * norm[some, None].astype(np.float32), LEAST_WEIGHT * pieces.norms)
+            passage, piece = np.nonzero(along >= needed)
+            rows.append((text[some[passage]], pieces.items[piece], first[some[passage]], last[some[passage]]))
     if not rows:
         return
     text, item, first, last = map(np.concatenate, zip(*rows, strict=True))
@@ -254,7 +321,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_col: str
     texts = documents.select(F.col(id_col).alias("id"), "text")
     out = spark.createDataFrame([], schema)
     columns = [c for c in ("item_id", "text", "answer") if c in benchmark.columns]
-    item_blocks = -(-benchmark.count() // ITEMS_A_BLOCK)
+    n, size = benchmark.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    item_blocks = max(-(-n // ITEMS_A_BLOCK), -(-size // BYTES_A_BLOCK))
     for i in range(item_blocks):
         own = F.pmod(F.xxhash64("item_id", "text"), F.lit(item_blocks)) == i
         items = _read_items(benchmark.filter(own).select(*columns).toArrow())
@@ -266,10 +334,9 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_col: str
         counts = np.array([seen.get(w, 0) for w in range(len(items.vocabulary))])
         items.rarity = np.log((seen.get(-1, 0) + 2) / (counts + 1))
         items.usual = float(np.median(items.rarity))
-        space = latent_space(spark, items)
-        items.vectors = _multiply(items.words, items.bounds, items.rarity, space).astype(np.float32)
-        items.vectors /= np.maximum(np.linalg.norm(items.vectors, axis=1, keepdims=True), 1e-9)
-        items.space = space.astype(np.float32)
+        items.pieces = cut_items(items)
+        for pieces in items.pieces:
+            _place(spark, pieces)
         out = out.unionByName(texts.mapInArrow(_search(spark.sparkContext.broadcast(items)), schema))
     return out.withColumnRenamed("id", id_col)
 

@@ -48,6 +48,18 @@ def test_finds_exact_and_reworded_items_only(spark, monkeypatch):
     assert len(got & want) >= 0.97 * len(want) and len(got - want) <= 2
 
 
+def test_finds_every_verbatim_item_of_a_large_benchmark(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choice("aeioubcdfgklmnprst") for _ in range(rng.randrange(2, 8))) for _ in range(6000)]
+    text = lambda n: [words[int(6000 ** rng.random()) - 1] for _ in range(n)]  # by Zipf's law
+    items = [text(10 if i < 60 else 300 if i < 90 else rng.randrange(15, 60)) for i in range(2000)]
+    docs = [" ".join(text(rng.randrange(90)) + item + text(rng.randrange(90))) for item in items]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(docs)], SCHEMA).repartition(8)
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = find_benchmark_items(docs, benchmark).filter("doc_id = item_id").select("item_id").distinct()
+    assert found.count() == len(items)
+
+
 def test_words_of_an_item_out_of_order_are_no_match(spark):
     # The first words of many items together come near all of them and equal none.
     items = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(30)]
