@@ -4,7 +4,9 @@ Documents with the same text form one group that no cut may divide. Groups are
 ordered by a hash of their text, and each shard takes a run of neighbours. The
 largest shard is as small as any such split allows: a binary search looks for
 the smallest capacity with which a greedy walk needs no more than the wanted
-shards, and the cuts are those of that walk.
+shards, and the cuts are those of that walk. A group that fills such a shard by
+itself is set aside in its own one, and the other groups share the remaining
+shards in the same way, so one very frequent text doesn't unbalance the rest.
 
 The walk needs sums of sizes only, so it runs on blocks of the hash order
 instead of single groups. Blocks give a lower and an upper bound on the
@@ -61,8 +63,11 @@ def smallest_capacity(sizes: list[int], shards: int, whole: bool = True, least:
     return low
 
 
-def _cut_keys(groups: DataFrame, shards: int) -> list[int]:
-    """Last key of every shard but the last; ``groups`` has ``key``, ``bytes``."""
+def _cut_keys(groups: DataFrame, shards: int) -> tuple[list[int], int, int]:
+    """Last key of every shard but the last, their capacity and the largest group's size.
+
+    ``groups`` has ``key``, ``bytes``.
+    """
 
     def blocks(bits: int, inside: list[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:
         """Size and number of groups of the blocks with so many leading bits inside the given ones."""
@@ -82,11 +87,12 @@ def _cut_keys(groups: DataFrame, shards: int) -> list[int]:
     while True:
         order = sorted(known, key=lambda b: b[1] << (_KEY_BITS - b[0]))
         if not order:
-            return []
+            return [], 0, 0
         sizes = [known[b][0] for b in order]
         ends = list(accumulate(sizes))
         high = smallest_capacity(sizes, shards)
-        low = smallest_capacity(sizes, shards, whole=False, least=max(v[2] for v in known.values()))
+        largest = max(v[2] for v in known.values())
+        low = smallest_capacity(sizes, shards, whole=False, least=largest)
         cuts = _walk(ends, high, shards, True)
         # A cut of any capacity between the bounds lies between these two.
         nearest, farthest, open_blocks = 0, 0, set()
@@ -98,7 +104,7 @@ def _cut_keys(groups: DataFrame, shards: int) -> list[int]:
         bits = min(bits + SPLIT_BITS, _KEY_BITS)
         if low >= high or not open_blocks:
             at = {end: block for end, block in zip(ends, order, strict=True)}
-            return [((at[c][1] + 1) << (_KEY_BITS - at[c][0])) - 1 for c in cuts if c]
+            return [((at[c][1] + 1) << (_KEY_BITS - at[c][0])) - 1 for c in cuts if c], high, largest
         by_bits: dict[int, list] = {}
         for block in open_blocks:
             by_bits.setdefault(block[0], []).append(block)
@@ -108,6 +114,17 @@ def _cut_keys(groups: DataFrame, shards: int) -> list[int]:
             known |= blocks(min(depth + SPLIT_BITS, _KEY_BITS), inside)
 
 
+def _plan(groups: DataFrame, shards: int) -> tuple[list[int], list[int]]:
+    """Keys of the groups with a shard of their own, and the cuts between the others."""
+    alone: list[int] = []
+    while True:
+        rest = groups.filter(~F.col("key").isin(alone)) if alone else groups
+        cuts, capacity, largest = _cut_keys(rest, shards - len(alone))
+        if capacity > largest or not largest or len(alone) == shards - 1:
+            return alone, cuts
+        alone.append(rest.filter(F.col("bytes") == largest).agg(F.min("key")).first()[0])
+
+
 def assign_shards(documents: DataFrame, shards: int = SHARDS, id_col: str = "doc_id") -> DataFrame:
     """Shard and place of every document.
 
@@ -129,8 +146,10 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS, id_col: str = "doc
         )
     )
     groups = materialize(rows.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")))
-    cuts = _cut_keys(groups, shards)
+    alone, cuts = _plan(groups, shards)
     shard = sum((F.when(F.col("key") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    for i, key in enumerate(alone):
+        shard = F.when(F.col("key") == key, shards - 1 - i).otherwise(shard)
     total = groups.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     part = F.pmod(F.xxhash64("row"), F.lit(max(shards, total // SLOT_ROWS)))
     placed = rows.withColumns({"shard": shard.cast("int"), "part": part})

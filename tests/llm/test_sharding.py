@@ -47,6 +47,16 @@ def test_shards_are_balanced_gapless_and_keep_copies(spark, monkeypatch, bits, s
     assert max(full.values()) == smallest_capacity([r.b for r in order], shards)
 
 
+def test_a_very_frequent_text_leaves_the_other_shards_even(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choice("abc") for _ in range(rng.randrange(50, 150))) for _ in range(3200)]
+    texts += ["copy " * 20] * 1600 + ["twin " * 20] * 800
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    full = sorted(r.b for r in assign_shards(docs).groupBy("shard").agg(F.sum("size").alias("b")).collect())
+    assert len(full) == 16 and full[-2:] == [800 * 101, 1600 * 101]
+    assert full[-3] < 1.05 * sum(full[:-2]) / 14 and full[0] > 0.8 * sum(full[:-2]) / 14
+
+
 def test_few_rows(spark):
     schema = "doc_id long, text string"
     assert assign_shards(spark.createDataFrame([], schema)).count() == 0
