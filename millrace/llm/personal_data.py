@@ -4,12 +4,17 @@ E-mail addresses, telephone, card and other personal numbers, network
 addresses, access keys and titled names are found by one pattern. Each gets a
 surrogate that depends on a secret key and on the detected value alone, so a
 value reads the same wherever it occurs, and related values stay related: a
-number written with other punctuation gets the same new digits.
+number written with other punctuation, or without its country code, gets the
+same new digits, and a surname the same new surname with or without a given name.
+
+*Mentions.* Where a text names somebody with a title, the words of that name are
+replaced in the rest of the text too, so a plain "Smith" follows "Mr. John Smith".
 
 *Distinctness.* Digits and network addresses go through a keyed permutation of
 all numbers of their length, so two values never share a surrogate. Addresses,
 keys and names draw theirs from a hash. ``surrogate_key`` checks all values of a
-collection for two that met, and takes another key until there are none.
+collection for two that met, and takes another key and longer names until there
+are none.
 
 *Form.* Digits replace digits, and letters letters of the same case; brackets,
 blanks and the country code stay. A name keeps its title and gets a given name
@@ -23,6 +28,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: A word of a name, without a possessive ending.
+_WORD = r"\p{L}++(?:['-]\p{L}{2,}+)*+"
+_NAME = rf"(?=\p{{Lu}}[\p{{L}}'-]){_WORD}"
+
 #: What is looked for, most specific first.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\.[A-Za-z]{2,}",
@@ -32,7 +41,7 @@ PATTERNS = {
     "number": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])|(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "secret": r"(?<!\w)(?:AKIA|ASIA|ghp_|gho_|sk_live_|xox[bp]-)[A-Za-z0-9-]{16,}|(?<!\w)[0-9a-f]{24,128}(?!\w)",
     "name": r"(?<!\w)(?:Mrs?|Ms|Miss|Herrn?|Frau|Señora?|Sra?|Mme|Monsieur|Madame|Г-жа|Г-н)\.? "
-    r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    rf"{_NAME}(?: {_NAME})?",
 }
 PATTERN = "|".join(PATTERNS.values())
 _FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Señora|Sra|Mme|Madame|Г-жа)(?!\w)"
@@ -76,12 +85,12 @@ def _permute(left: Column, right: Column, left_size: Column, right_size: Column,
 
 
 def _new_digits(digits: Column, lead: Column, key: str) -> Column:
-    """The digits with all after the first ``lead`` permuted."""
+    """The digits with all after the first ``lead`` permuted, whatever stands before the last of those."""
     n = F.length(digits) - lead
     half = F.floor(n / 2).cast("int")
     size = lambda k: F.rpad(F.lit("1"), k + 1, "0").cast("long")
     left, right = F.substr(digits, lead + 1, half), F.substr(digits, lead + half + 1)
-    pair = _permute(left, right, size(half), size(n - half), key, F.concat_ws("/", F.substr(digits, F.lit(1), lead), n))
+    pair = _permute(left, right, size(half), size(n - half), key, F.concat_ws("/", F.substr(digits, lead, F.lit(1)), n))
     join = lambda p: F.concat(
         F.substr(digits, F.lit(1), lead),
         F.lpad(p["a"].cast("string"), half, "0"),
@@ -111,17 +120,30 @@ def _letters(drawn: Column, count: int) -> Column:
     )
 
 
-def _name(value: Column, key: str) -> Column:
-    title = F.regexp_extract(value, r"^\S+ ", 0)
-    drawn = _draw(key, "name", F.regexp_replace(value, r"^\S+ ", ""))
-    pick = lambda names, at: F.get(F.array(*map(F.lit, names)), (_number(F.substring(drawn, at, 4)) % len(names)).cast("int"))
-    given = F.when(F.lit(False), "")
+def _name(value: Column, key: str, longer: int) -> Column:
+    """The title, then a new given name, if there is one, and surname, each drawn from its own word."""
+
+    def pick(names: list[str], drawn: Column, i: int) -> Column:
+        return F.get(F.array(*map(F.lit, names)), (_number(F.substring(drawn, 1 + 2 * i, 2)) % len(names)).cast("int"))
+
+    first, last = _draw(key, "given", _given_name(value)), _draw(key, "surname", _surname(value))
+    out = F.when(F.lit(False), "")
     for script, tongue in (("cyrillic", value.rlike(r"\p{IsCyrillic}")), ("latin", F.lit(True))):
+        surname = F.initcap(F.concat(*[pick(SYLLABLES[script], last, i) for i in range(6 + longer)]))
         for gender, fits in (("female", value.rlike(_FEMALE)), ("male", F.lit(True))):
-            surname = F.initcap(F.concat(*[pick(SYLLABLES[script], 9 + 4 * i) for i in range(6)]))
-            both = F.concat_ws(" ", pick(GIVEN_NAMES[script, gender], 1), surname)
-            given = given.when(tongue & fits, F.when(value.rlike(r"^\S+ \S+ "), both).otherwise(surname))
-    return F.concat(title, given)
+            given = F.concat_ws("-", *[pick(GIVEN_NAMES[script, gender], first, i) for i in range(1 + longer)])
+            both = F.when(_given_name(value).isNotNull(), F.concat_ws(" ", given, surname)).otherwise(surname)
+            out = out.when(tongue & fits, both)
+    return F.concat(F.regexp_extract(value, r"^\S+ ", 0), out)
+
+
+def _surname(name: Column) -> Column:
+    return F.element_at(F.split(name, " "), -1)
+
+
+def _given_name(name: Column) -> Column:
+    """The word between title and surname, or null."""
+    return F.when(F.size(F.split(name, " ")) > 2, F.get(F.split(name, " "), 1))
 
 
 def kind_of(value: Column) -> Column:
@@ -132,8 +154,8 @@ def kind_of(value: Column) -> Column:
     return out.otherwise("secret")
 
 
-def surrogate(value: Column, key: str) -> Column:
-    """The replacement of one detected value."""
+def surrogate(value: Column, key: str, longer: int = 0) -> Column:
+    """The replacement of one detected value; names get so many more parts."""
     kind, digits = kind_of(value), F.regexp_replace(value, "[^0-9]", "")
     email = F.concat(_letters(_draw(key, "email", F.lower(value)), 20), F.lit("@example.com"))
     part = lambda i: F.get(F.split(value, r"\."), i).cast("long")
@@ -147,7 +169,7 @@ def surrogate(value: Column, key: str) -> Column:
         .when(kind == "address", F.get(F.transform(F.array(pair), dotted), 0))
         .when(kind == "phone", _in_form(value, _new_digits(digits, F.greatest(F.length(digits) - 9, F.lit(1)), key)))
         .when(kind == "number", _in_form(value, _new_digits(digits, F.lit(1), key)))
-        .when(kind == "name", _name(value, key))
+        .when(kind == "name", _name(value, key, longer))
         .otherwise(F.concat(lead, F.when(lead.rlike("^A"), F.upper(body)).otherwise(body)))
     )
 
@@ -157,8 +179,8 @@ def _found(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), F.lit(0))
 
 
-def surrogate_key(documents: DataFrame, secret: str) -> str:
-    """A key under which no two values of the collection share a surrogate.
+def surrogate_key(documents: DataFrame, secret: str) -> tuple[str, int]:
+    """A key, and how much longer names get, with which no two values of the collection share a surrogate.
 
     Values that differ in case or punctuation only may share one: they are the
     same address, number or person.
@@ -171,11 +193,11 @@ def surrogate_key(documents: DataFrame, secret: str) -> str:
     attempt = 0
     while True:
         key = f"{secret}/{attempt}"
-        met = values.groupBy("kind", surrogate(F.col("value"), key).alias("new")).agg(
+        met = values.groupBy("kind", surrogate(F.col("value"), key, 2 * attempt).alias("new")).agg(
             F.min(F.coalesce(same, "value")).alias("low"), F.max(F.coalesce(same, "value")).alias("high")
         )
         if met.filter(F.col("low") != F.col("high")).isEmpty():
-            return key
+            return key, 2 * attempt
         attempt += 1
 
 
@@ -184,14 +206,41 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
 
     ``secret`` keys the surrogates: without it nobody can tell which value one
     stands for. A null text stays null, with none replaced, and text without
-    personal data stays as it is. All rows and other columns are kept.
+    personal data stays as it is. Words of a titled name count one by one where
+    they stand without the title; one that several names share follows the
+    first. All rows and other columns are kept.
     """
-    key = surrogate_key(documents, secret)
-    found, between = _found(F.col("text")), F.split("text", PATTERN, -1)
-    new = F.transform(found, lambda value: surrogate(value, key))
-    text = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = F.when(F.size(found) > 0, text).otherwise(F.col("text"))
-    return documents.withColumns({"text": changed, "n_replaced": F.size(found)})
+    key, longer = surrogate_key(documents, secret)
+    names = F.filter("found", lambda value: value.rlike(f"^(?:{PATTERNS['name']})$"))
+    words = lambda names: F.concat(F.transform(names, _surname), F.transform(names, _given_name))
+    rows = documents.select(F.struct("*").alias("row"), _found(F.col("text")).alias("found"))
+    rows = rows.select("row", "found", names.alias("names"))
+    rows = rows.select(
+        "row",
+        "found",
+        words(F.col("names")).alias("old"),
+        words(F.transform("names", lambda name: _name(name, key, longer))).alias("new"),
+    )
+    place = lambda word: F.array_position("old", word).cast("int")
+    parts = lambda text: F.regexp_extract_all(text, F.lit(rf"{_WORD}|\P{{L}}++"), F.lit(0))
+    renamed = lambda text: F.array_join(
+        F.transform(parts(text), lambda part: F.coalesce(F.get("new", place(part) - 1), part)), ""
+    )
+    between, named = F.split("row.text", PATTERN, -1), F.size("old") > 0
+    mentions = F.size(F.filter(F.flatten(F.transform(between, parts)), lambda part: place(part) > 0))
+    new = F.transform("found", lambda value: surrogate(value, key, longer))
+    text = F.array_join(
+        F.zip_with(
+            F.when(named, F.transform(between, renamed)).otherwise(between),
+            new,
+            lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))),
+        ),
+        "",
+    )
+    changed = F.when(F.size("found") > 0, text).otherwise(F.col("row.text"))
+    count = F.size("found") + F.when(named, mentions).otherwise(0)
+    kept = [changed.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c != "n_replaced"]
+    return rows.select(*kept, count.alias("n_replaced"))
 
 
 def anonymise_documents(spark: SparkSession, source_dir: str) -> DataFrame:
