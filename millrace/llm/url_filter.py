@@ -27,8 +27,15 @@ RULES = [
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 ]
-#: Hosts with one of these in their name are listed.
+#: Hosts with one of these anywhere in their name are listed.
 LISTED_TERMS = ["spam", "casino", "porn", "phish", "malware", "warez"]
+#: So are hosts with one of these as a whole word, by the kind of site they stand for.
+LISTED_WORDS = {
+    "adult": ["adult", "adults", "sex", "xxx"],
+    "gambling": ["bet", "bets", "betting", "gambling", "jackpot", "poker", "slots"],
+    "medicines": ["pharmacy", "pill", "pills", "viagra"],
+    "advertising": ["ads", "adserver", "popads", "track", "tracker", "trackers", "tracking"],
+}
 
 BITS_A_KEY = 10
 HASHES = 5
@@ -125,9 +132,14 @@ def judge_urls(pages: DataFrame, listed: DataFrame, id_col: str = "page_id", rul
     )
 
 
+def listed_hosts(pages: DataFrame) -> DataFrame:
+    """Hosts of the pages' urls whose names tell of unwanted sites, in a column ``key``."""
+    words = "|".join(word for kind in LISTED_WORDS.values() for word in kind)
+    pattern = "|".join([*LISTED_TERMS, f"(?<![a-z])(?:{words})(?![a-z])"])
+    return pages.select(url_host(F.col("url")).alias("key")).filter(F.col("key").rlike(pattern)).distinct()
+
+
 def filter_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Verdict on all pages; hosts with a listed term in their name are blocked."""
+    """Verdict on all pages; hosts whose names tell of unwanted sites are blocked."""
     pages = spark.read.parquet(f"{source_dir}/pages.parquet")
-    host = url_host(F.col("url"))
-    listed = pages.select(host.alias("key")).filter(F.col("key").rlike("|".join(LISTED_TERMS)))
-    return judge_urls(pages, listed)
+    return judge_urls(pages, listed_hosts(pages))

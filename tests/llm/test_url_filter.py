@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from millrace.llm.url_filter import Cascade, judge_urls
+from millrace.llm.url_filter import Cascade, judge_urls, listed_hosts
 
 
 def test_cascade_is_exact(spark):
@@ -17,6 +17,13 @@ def test_cascade_is_exact(spark):
         assert all(r.found == (r.key in bad) for r in rows)
 
 
+def test_hosts_of_unwanted_sites_are_listed(spark):
+    bad = ["free-bets.example.com", "www.cheap-pills.example.com", "m.ads-track.example.com", "adult-x.example.net", "mycasino1.example"]
+    good = ["alphabet.example.com", "downloads.example.com", "sussex.example.org", "pillow.example.com", ""]
+    pages = spark.createDataFrame([(f"http://{host}/a-bet/",) for host in bad + good] * 2 + [(None,)], "url string")
+    assert sorted(r.key for r in listed_hosts(pages).collect()) == sorted(bad)
+
+
 def test_rules_and_odd_urls(spark):
     urls = {
         "http://a.NET/x": ("a.net", "/x", "net/", "block"),
