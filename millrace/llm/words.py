@@ -70,6 +70,28 @@ def slice_hashes(values: np.ndarray, powers: _Powers, starts, ends) -> np.ndarra
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+class WordSlices:
+    """Fingerprints of many slices of one sequence of word fingerprints, and how far slices agree."""
+
+    def __init__(self, words: np.ndarray):
+        up, self.down = _word_powers.to(len(words) + 1)
+        self.sums = np.append(np.uint64(0), np.cumsum(words * up[: len(words)]))
+
+    def of(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+        """Fingerprints of ``length`` words from each start on, comparable among equal lengths."""
+        return (self.sums[starts + length] - self.sums[starts]) * self.down[starts]
+
+    def common(self, a: np.ndarray, b: np.ndarray, most: np.ndarray, back: bool = False) -> np.ndarray:
+        """For how many words, up to ``most``, the sequences agree from ``a`` and ``b`` on, or before them."""
+        agreed = np.zeros(len(a), np.int64)
+        step = 1 << int(most.max(initial=0)).bit_length()
+        while step := step // 2:
+            rows = np.flatnonzero(agreed + step <= most)
+            x, y = (side[rows] + (-agreed[rows] - step if back else agreed[rows]) for side in (a, b))
+            agreed[rows[self.of(x, step) == self.of(y, step)]] += step
+        return agreed
+
+
 @dataclass
 class Block:
     """Whole texts side by side: ``data[offsets[i]:offsets[i + 1]]`` is text ``row + i``.
@@ -185,3 +207,18 @@ def _block(row: int, data: np.ndarray, offsets: np.ndarray, separator: np.ndarra
     starts = np.flatnonzero(word & change[:-1])
     ends = np.flatnonzero(word & change[1:]) + 1
     return Block(row, data, offsets, starts, ends, np.searchsorted(starts, offsets))
+
+
+def join_words(block: Block, kept: np.ndarray) -> pa.Array:
+    """The kept words of each text of a block, joined by single spaces."""
+    starts = block.starts[kept]
+    lengths = block.ends[kept] - starts + 1
+    joined = np.append(block.data, np.uint8(32))[spread(starts, lengths)]
+    upto = np.append(0, np.cumsum(lengths))
+    joined[upto[1:] - 1] = 32
+    bounds = upto[np.append(0, np.cumsum(kept))[block.first]]
+    last = bounds[1:][np.diff(bounds) > 0] - 1  # the space after a text's last word goes
+    inside = np.ones(len(joined), bool)
+    inside[last] = False
+    bounds = np.append(0, np.cumsum(inside))[bounds].astype(np.int32)
+    return pa.StringArray.from_buffers(block.texts, pa.py_buffer(bounds), pa.py_buffer(joined[inside]))
