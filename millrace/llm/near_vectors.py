@@ -39,7 +39,7 @@ COSINE = 0.9
 #: The index is fitted on at most so many vectors, and so many components in all.
 SAMPLE_VECTORS, SAMPLE_VALUES = 16_384, 1 << 22
 #: A list has about so many vectors, until the number of lists reaches an eighth of the sample.
-LIST_VECTORS = 64
+LIST_VECTORS = 512
 SUBSPACES, CODES = 8, 256
 #: How far behind a list's border vectors are looked for, in standard deviations of a random direction.
 REACH = 2.5
