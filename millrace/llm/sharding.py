@@ -4,9 +4,10 @@ Documents with the same text form one group that no cut may divide. Groups are
 ordered by a hash of their text, and each shard takes a run of neighbours. The
 largest shard is as small as any such split allows: a binary search looks for
 the smallest capacity with which a greedy walk needs no more than the wanted
-shards, and the cuts are those of that walk. A group that fills such a shard by
-itself is set aside in its own one, and the other groups share the remaining
-shards in the same way, so one very frequent text doesn't unbalance the rest.
+shards. No shard gets more than that; within it, each cut leaves the shards before
+and after it as even as it can. A group that fills such a shard by itself is set
+aside in its own one, and the other groups share the remaining shards in the same
+way, so one very frequent text doesn't unbalance the rest.
 
 The walk needs sums of sizes only, so it runs on blocks of the hash order
 instead of single groups. Blocks give a lower and an upper bound on the
@@ -17,7 +18,7 @@ reaches the driver is thus a bounded number of sums, however many groups exist.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,13 @@ SLOT_ROWS = 20_000
 _KEY_BITS = 62
 
 
-def _walk(ends: list[int], capacity: int, shards: int, whole: bool) -> list[int] | None:
-    """Running totals at which the greedy walk cuts, or None if it needs more shards.
+def _walk(ends: list[int], capacity: int, shards: int, whole: bool, at: int = 0) -> list[int] | None:
+    """Running totals at which the greedy walk cuts after ``at``, or None if it needs more shards.
 
     ``ends`` are running totals at block ends. Unless blocks stay ``whole``, a
     cut may fall anywhere, which shows what is out of reach for certain.
     """
-    cuts, at = [], 0
+    cuts = []
     for _ in range(shards):
         reach = at + capacity
         if reach >= ends[-1]:
@@ -50,6 +51,25 @@ def _walk(ends: list[int], capacity: int, shards: int, whole: bool) -> list[int]
     return None
 
 
+def even_cuts(ends: list[int], capacity: int, shards: int) -> list[int]:
+    """Running totals at which to cut, each near an equal share of what is left.
+
+    A cut comes later than that only if the remaining shards couldn't take the rest.
+    """
+    cuts, at = [], 0
+    for others in range(shards - 1, 0, -1):
+        share = at + (ends[-1] - at) / (others + 1)
+        first = bisect_right(ends, at)
+        last = min(bisect_right(ends, at + capacity) - 1, len(ends) - 1 - others)  # every shard gets something
+        if last < first:
+            continue
+        fits = bisect_left(range(first, last), True, key=lambda i: _walk(ends, capacity, others, True, ends[i]) is not None)
+        nearest = min(range(first, last + 1), key=lambda i: abs(ends[i] - share))
+        at = ends[max(first + fits, nearest)]
+        cuts.append(at)
+    return cuts
+
+
 def smallest_capacity(sizes: list[int], shards: int, whole: bool = True, least: int = 0) -> int:
     """Smallest capacity with which runs of ``sizes`` fill no more than ``shards`` shards."""
     ends = list(accumulate(sizes))
@@ -93,7 +113,6 @@ def _cut_keys(groups: DataFrame, shards: int) -> tuple[list[int], int, int]:
         high = smallest_capacity(sizes, shards)
         largest = max(v[2] for v in known.values())
         low = smallest_capacity(sizes, shards, whole=False, least=largest)
-        cuts = _walk(ends, high, shards, True)
         # A cut of any capacity between the bounds lies between these two.
         nearest, farthest, open_blocks = 0, 0, set()
         for _ in range(shards - 1):
@@ -104,7 +123,8 @@ def _cut_keys(groups: DataFrame, shards: int) -> tuple[list[int], int, int]:
         bits = min(bits + SPLIT_BITS, _KEY_BITS)
         if low >= high or not open_blocks:
             at = {end: block for end, block in zip(ends, order, strict=True)}
-            return [((at[c][1] + 1) << (_KEY_BITS - at[c][0])) - 1 for c in cuts if c], high, largest
+            even = even_cuts(ends, high, shards)
+            return [((at[c][1] + 1) << (_KEY_BITS - at[c][0])) - 1 for c in even], high, largest
         by_bits: dict[int, list] = {}
         for block in open_blocks:
             by_bits.setdefault(block[0], []).append(block)

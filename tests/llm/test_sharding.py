@@ -1,3 +1,4 @@
+import itertools
 import random
 import zlib
 from collections import defaultdict
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import sharding
-from millrace.llm.sharding import assign_shards, smallest_capacity
+from millrace.llm.sharding import assign_shards, even_cuts, smallest_capacity
 
 
 def every_split(sizes, shards):
@@ -24,6 +25,24 @@ def test_capacity_is_the_smallest():
         assert smallest_capacity(sizes, shards) == every_split(sizes, shards)
 
 
+def test_cuts_fill_all_shards_within_the_capacity():
+    rng = random.Random(3)
+    for _ in range(300):
+        sizes = [rng.choice([1, 1, 5, 30]) * rng.randrange(1, 9) for _ in range(rng.randrange(1, 60))]
+        shards = rng.randrange(1, 12)
+        capacity, ends = smallest_capacity(sizes, shards), list(itertools.accumulate(sizes))
+        cuts = [0, *even_cuts(ends, capacity, shards), ends[-1]]
+        full = [b - a for a, b in itertools.pairwise(cuts)]
+        assert len(full) == min(shards, len(sizes)) and 0 < min(full) and max(full) == capacity
+    assert even_cuts(list(range(1, 18)), 2, 16)[:3] == [1, 2, 3]
+
+
+def test_a_few_equally_frequent_texts_fill_all_shards(spark):
+    docs = spark.range(17 * 30).selectExpr("id as doc_id", "repeat(char(97 + id % 17), 50) as text")
+    full = sorted(r.b for r in assign_shards(docs).groupBy("shard").agg(F.sum("size").alias("b")).collect())
+    assert full == [30 * 51] * 15 + [60 * 51]
+
+
 @pytest.mark.parametrize("bits,shards", [(12, 16), (2, 5)])
 def test_shards_are_balanced_gapless_and_keep_copies(spark, monkeypatch, bits, shards):
     monkeypatch.setattr(sharding, "SPLIT_BITS", bits)
