@@ -100,8 +100,28 @@ def consolidate(
     loaded: they are skipped, and so are their lines. ``added_customers`` are
     customers earlier runs added; their names match like central ones.
     """
-    ts = ntz_lit(run_ts)
     checked = checked_orders(branch_orders(raw_orders), staff)
+    return consolidate_checked(
+        checked, raw_lines, products, central, run_ts, loaded_orders, added_customers, order_start, line_start,
+        with_lines, numbered,
+    )
+
+
+def consolidate_checked(
+    checked: DataFrame,
+    raw_lines: DataFrame,
+    products: DataFrame,
+    central: DataFrame,
+    run_ts: dt.datetime,
+    loaded_orders: DataFrame | None = None,
+    added_customers: DataFrame | None = None,
+    order_start: int = 1,
+    line_start: int = 1,
+    with_lines: bool = True,
+    numbered: bool = True,
+) -> Consolidation:
+    """:func:`consolidate` for orders that :func:`checked_orders` has already examined."""
+    ts = ntz_lit(run_ts)
     valid = checked.filter(F.size("_reasons") == 0)
     if loaded_orders is not None:
         done = loaded_orders.select(F.col("site").alias("_s"), F.col("txid").alias("_t"))
@@ -145,7 +165,7 @@ def consolidate(
     else:
         customers = None
         # An order may be there in several versions, each an order of its own.
-        version = F.struct("site", "orderid", F.xxhash64(*raw_orders.columns))
+        version = F.struct("site", "orderid", F.xxhash64(*[c for c in checked.columns if not c.startswith("_")]))
         keyed = matched.withColumns({"custid": F.col("_known_id"), "_new_orderid": version})
     orders = keyed.select(
         F.col("_new_orderid").alias("orderid"),
@@ -165,16 +185,6 @@ def consolidate(
     return Consolidation(customers, orders, central_lines, rejections(checked, lines, products))
 
 
-def loadable_orders(raw_orders: DataFrame, staff: DataFrame, loaded_orders: DataFrame | None = None) -> DataFrame:
-    """``(site, orderid)`` of valid branch orders not loaded yet: a batch's order list."""
-    valid = checked_orders(branch_orders(raw_orders), staff).filter(F.size("_reasons") == 0)
-    todo = valid.select("site", "orderid")
-    if loaded_orders is not None:
-        done = loaded_orders.select(F.col("site"), F.col("txid").alias("orderid"))
-        todo = todo.join(done, ["site", "orderid"], "left_anti")
-    return todo
-
-
 def attach_lines(
     orders: DataFrame, lines: DataFrame, products: DataFrame, line_start: int = 1, numbered: bool = True
 ) -> DataFrame:

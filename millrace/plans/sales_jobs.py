@@ -5,11 +5,17 @@ sales staff, the product list and the central customer store.
 order list (``site``, source id) is written first; customers, orders and then
 lines go to the batch's own partition; a commit marker comes last. A stopped
 run is redone in place, and an order already committed is never loaded again.
+
+The stored tables may gain columns: :data:`STORED` declares them, and batches
+written before a column was there show null in it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +24,27 @@ from millrace.functions.times import ntz_lit
 from millrace.operators.components import connected_groups
 from millrace.operators.stats import corr_matrix
 from millrace.plans import sales as sl
-from millrace.session import work_dir
-from millrace.sources.tables import read_or_none, read_table, write_batch
+from millrace.session import materialize, work_dir
+from millrace.sources.tables import batches_of_day, read_or_none, read_table, write_batch
+
+
+# Stored tables with their columns. A new column goes here; stored batches needn't be rewritten.
+STORED = {
+    "orders": (
+        "orderid long, custid long, sellerid int, odate date, ototal decimal(18,2), delsatisfac int, txid long, "
+        "tx_ingesttimestamp timestamp_ntz, site string, promisedate date"
+    ),
+    "lines": (
+        "olid long, orderid long, productid int, lineqty int, lineprice decimal(18,2), linetotal decimal(18,2), "
+        "promisedate date, builtdate date"
+    ),
+    "customers": (
+        "custid long, custfname string, custlname string, custphone string, custemail string, custstate string, "
+        "contactpref string, pmtid string, addedstamp timestamp_ntz, first_site string"
+    ),
+    "rejected": "kind string, site string, orderid long, detail string, reasons array<string>",
+    "commits": "committed_at timestamp_ntz, max_orderid long, max_olid long",
+}
 
 
 class SalesSources:
@@ -52,11 +77,13 @@ def rejections(src: SalesSources) -> DataFrame:
 class ConsolidationLoad:
     """Append consolidated customers, orders and lines under ``targets``.
 
-    With ``until``, orders dated on or after that day are left to a later load.
+    Only orders dated from ``since`` on and before ``until`` are loaded, where these
+    are given. Refused orders and lines are kept in ``rejected``, each once.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, targets: str, run_ts=None, until: dt.date | None = None):
-        self.spark, self.until = spark, until
+    def __init__(self, spark: SparkSession, source_dir: str, targets: str, run_ts=None,
+                 until: dt.date | None = None, since: dt.date | None = None):
+        self.spark, self.since, self.until = spark, since, until
         self.src = SalesSources(spark, source_dir)
         self.root = targets.rstrip("/")
         self.run_ts = _default_ts(run_ts)
@@ -71,56 +98,52 @@ class ConsolidationLoad:
             return set()
         return {r[0] for r in df.select("batch_id").distinct().collect()}
 
-    def committed(self, name: str, exclude_current: bool = False) -> DataFrame | None:
-        df = read_or_none(self.spark, self._path(name))
+    def committed(self, name: str) -> DataFrame:
+        """A stored table as its committed batches hold it, with all declared columns and ``batch_id``."""
+        schema = f"{STORED[name]}, batch_id long"
         done = sorted(self._batch_ids("commits"))
-        if df is None or not done:
-            return None
-        df = df.filter(F.col("batch_id").isin(done))
-        if exclude_current and self.batch_id is not None:
-            df = df.filter(F.col("batch_id") != self.batch_id)
-        return df
+        df = read_or_none(self.spark, self._path(name), schema) if done else None
+        return self.spark.createDataFrame([], schema) if df is None else df.filter(F.col("batch_id").isin(done))
 
     def _last_key(self, column: str) -> int:
-        """Largest key of earlier committed batches, from the commit markers."""
-        marks = read_or_none(self.spark, self._path("commits"))
-        if marks is None or column not in marks.columns:
-            return 0
-        if self.batch_id is not None:
-            marks = marks.filter(F.col("batch_id") != self.batch_id)
-        top = marks.agg(F.max(column)).first()[0]
-        return 0 if top is None else int(top)
-
-    def _consolidation(self, orders: DataFrame, with_lines: bool = True) -> sl.Consolidation:
-        last_order = self._last_key("max_orderid")
-        return sl.consolidate(
-            orders, self.src.branch_lines, self.src.sales_staff, self.src.product_list, self.src.central_customers,
-            self.run_ts, loaded_orders=self.committed("orders", True), added_customers=self.committed("customers", True),
-            order_start=last_order + sl.KEY_GAP if last_order else 1,
-            line_start=self._last_key("max_olid") + 1,
-            with_lines=with_lines,
-        )
+        """Largest key of committed batches, from the commit markers."""
+        return self.committed("commits").agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
+
+    @cached_property
+    def checked(self) -> DataFrame:
+        """The branch orders in question, examined and written once a run."""
+        orders = self.src.branch_orders
+        if self.since is not None:
+            orders = orders.filter(F.col("odate") >= F.lit(self.since))
+        if self.until is not None:
+            orders = orders.filter(F.col("odate") < F.lit(self.until))
+        return materialize(sl.checked_orders(sl.branch_orders(orders), self.src.sales_staff))
 
     def plan_batch(self) -> bool:
+        """Pick this run's batch and record its orders; False if no order is left to load."""
         manifests = self._batch_ids("manifest")
         pending = sorted(manifests - self._batch_ids("commits"))
         if pending:
             self.batch_id = pending[0]
             return True
-        orders = self.src.branch_orders
-        if self.until is not None:
-            orders = orders.filter(F.col("odate") < F.lit(self.until))
-        todo = sl.loadable_orders(orders, self.src.sales_staff, self.committed("orders"))
+        stored = self.committed("orders").select("site", F.col("txid").alias("orderid"))
+        valid = self.checked.filter(F.size("_reasons") == 0).select("site", "orderid")
+        todo = valid.join(stored, ["site", "orderid"], "left_anti")
         if todo.limit(1).count() == 0:
             return False
-        self.batch_id = (max(manifests) + 1) if manifests else 1
+        self.batch_id = max(manifests, default=0) + 1
         write_batch(todo, self._path("manifest"), self.batch_id)
         return True
 
-    def _batch(self) -> sl.Consolidation:
+    def batch(self) -> sl.Consolidation:
+        """Customers and orders of the planned batch."""
         manifest = self.spark.read.parquet(f"{self._path('manifest')}/batch_id={self.batch_id}")
-        orders = self.src.branch_orders.join(manifest, ["site", "orderid"], "left_semi")
-        return self._consolidation(orders, with_lines=False)
+        last_order = self._last_key("max_orderid")
+        return sl.consolidate_checked(
+            self.checked.join(manifest, ["site", "orderid"], "left_semi"), self.src.branch_lines, self.src.product_list,
+            self.src.central_customers, self.run_ts, added_customers=self.committed("customers"),
+            order_start=last_order + sl.KEY_GAP if last_order else 1, with_lines=False,
+        )
 
     def write_customers(self, c: sl.Consolidation) -> None:
         write_batch(c.customers.withColumnRenamed("_first_site", "first_site"), self._path("customers"), self.batch_id)
@@ -134,17 +157,15 @@ class ConsolidationLoad:
             "promisedate", "_promisedate"
         )
         lines = sl.attach_lines(
-            orders, self.src.branch_lines, self.src.product_list,
-            line_start=self._next_line_id(),
+            orders, self.src.branch_lines, self.src.product_list, line_start=self._last_key("max_olid") + 1
         )
         write_batch(lines, self._path("lines"), self.batch_id)
 
     def write_rejected(self) -> None:
-        """Refused orders and lines of the extracts as this batch found them."""
-        write_batch(rejections(self.src), self._path("rejected"), self.batch_id)
-
-    def _next_line_id(self) -> int:
-        return self._last_key("max_olid") + 1
+        """Refused orders and lines that no earlier batch has stored."""
+        found = sl.rejections(self.checked, self.src.branch_lines.distinct(), self.src.product_list)
+        stored = self.committed("rejected").drop("batch_id")
+        write_batch(found.join(stored, rejected_as(found, stored), "left_anti"), self._path("rejected"), self.batch_id)
 
     def _batch_max(self, name: str, key: str) -> int:
         part = self.spark.read.parquet(f"{self._path(name)}/batch_id={self.batch_id}")
@@ -154,15 +175,14 @@ class ConsolidationLoad:
     def commit(self) -> None:
         """Mark the batch done, recording its largest order and line ids."""
         marker = self.spark.createDataFrame(
-            [(self.batch_id, self.run_ts, self._batch_max("orders", "orderid"), self._batch_max("lines", "olid"))],
-            "batch_id long, committed_at timestamp_ntz, max_orderid long, max_olid long",
+            [(self.run_ts, self._batch_max("orders", "orderid"), self._batch_max("lines", "olid"))], STORED["commits"]
         )
         write_batch(marker, self._path("commits"), self.batch_id)
 
     def run(self) -> bool:
         if not self.plan_batch():
             return False
-        c = self._batch()
+        c = self.batch()
         self.write_customers(c)
         self.write_orders(c)
         self.write_lines()
@@ -170,22 +190,31 @@ class ConsolidationLoad:
         self.commit()
         return True
 
-    def _view(self, name: str, columns: list[str]) -> DataFrame:
-        df = self.committed(name)
-        if df is not None:
-            return df.select(*columns)
-        empty = plan(self.spark, self.src.dir, self.run_ts)
-        shapes = {"orders": empty.orders, "lines": empty.lines, "customers": empty.customers}
-        return shapes[name].select(*columns).limit(0)
-
     def orders(self) -> DataFrame:
-        return self._view("orders", sl.ORDER_COLUMNS)
+        return self.committed("orders").select(*sl.ORDER_COLUMNS)
 
     def lines(self) -> DataFrame:
-        return self._view("lines", sl.LINE_COLUMNS)
+        return self.committed("lines").select(*sl.LINE_COLUMNS)
 
     def customers(self) -> DataFrame:
-        return self._view("customers", sl.CUSTOMER_COLUMNS)
+        return self.committed("customers").select(*sl.CUSTOMER_COLUMNS)
+
+    def loaded_on(self, day: dt.date) -> DataFrame:
+        """Orders stored on ``day`` that have lines, with customer, seller's site, quantity and total.
+
+        The commit markers say which batches that were; no later order or line is read.
+        """
+        batches = batches_of_day(self.committed("commits"), day)
+        orders, lines = (self.committed(t).filter(F.col("batch_id").isin(batches)) for t in ("orders", "lines"))
+        named = ["custid", "custlname"]
+        customers = self.src.central_customers.select(*named).unionByName(self.committed("customers").select(*named))
+        return sl.consolidation_audit(orders, lines, customers, self.src.sales_staff, day)
+
+
+def rejected_as(found: DataFrame, stored: DataFrame):
+    """Condition that two refusals are the same, nulls included."""
+    same = [found[c].eqNullSafe(stored[c]) for c in found.columns]
+    return functools.reduce(operator.and_, same)
 
 
 # --------------------------------------------------------------------- jobs
@@ -213,6 +242,18 @@ def rejected_branch_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return rejections(SalesSources(spark, source_dir))
 
 
+def stored_rows(load: ConsolidationLoad) -> DataFrame:
+    """Rows per site of the central order, line and new-customer tables; no row where there are none."""
+    orders = load.committed("orders").select("orderid", "site")
+    sites = {
+        "orders": orders.select("site"),
+        "lines": load.committed("lines").join(orders, "orderid").select("site"),
+        "customers": load.committed("customers").select(F.col("first_site").alias("site")),
+    }
+    counts = [rows.groupBy("site").agg(F.count("*").alias("rows")).withColumn("target", F.lit(t)) for t, rows in sites.items()]
+    return functools.reduce(DataFrame.unionByName, counts).select("target", "site", "rows")
+
+
 def resume_consolidation(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
     """Stop a consolidation after its orders are written, run it again, then once
     more later; count the rows each central table holds per site."""
@@ -220,22 +261,13 @@ def resume_consolidation(spark: SparkSession, source_dir: str, run_ts=None) -> D
     ts = _default_ts(run_ts)
     first = ConsolidationLoad(spark, source_dir, root, ts)
     if first.plan_batch():
-        c = first._batch()
+        c = first.batch()
         first.write_customers(c)
         first.write_orders(c)  # stopped here: no lines, no commit
     ConsolidationLoad(spark, source_dir, root, ts).run()
     final = ConsolidationLoad(spark, source_dir, root, ts + dt.timedelta(hours=1))
     final.run()
-    orders = final.committed("orders")
-    lines = final.committed("lines")
-    customers = final.committed("customers")
-    parts = [
-        orders.groupBy("site").count().withColumn("target", F.lit("orders")),
-        lines.join(orders.select("orderid", "site"), "orderid").groupBy("site").count().withColumn("target", F.lit("lines")),
-        customers.groupBy(F.col("first_site").alias("site")).count().withColumn("target", F.lit("customers")),
-    ]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("target", "site", F.col("count").cast("long").alias("rows"))
+    return stored_rows(final)
 
 
 def order_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -118,8 +118,9 @@ def _candidate_games(spread_scores: DataFrame, franchises: DataFrame, first_seas
 def _flag_games(spread_scores: DataFrame, franchises: DataFrame, first_season: int) -> DataFrame:
     cand = _candidate_games(spread_scores, franchises, first_season)
     both = F.col("_home_id").isNotNull() & F.col("_away_id").isNotNull()
-    # Distinct rows sharing one key conflict; a key has a handful of rows.
-    flagged = cand.withColumn("_rows_with_key", F.count_if(both).over(Window.partitionBy("_key")))
+    # Distinct rows sharing one key conflict; a key has a handful of rows. Games without a key don't meet.
+    group = F.coalesce("_key", F.concat_ws("|", "schedule_date", "team_home", "team_away"))
+    flagged = cand.withColumn("_rows_with_key", F.count_if(both).over(Window.partitionBy(group)))
     reasons = F.array_compact(
         F.array(
             F.when(F.col("_home_id").isNull(), F.lit("team_home")),
@@ -376,7 +377,7 @@ def backfill_team_venues(teams: DataFrame, games: DataFrame, stadiums: DataFrame
     )
     joined = teams.join(best, teams["team_name"] == F.col("_team"), "left")
     return joined.withColumn(
-        "stadium_id", F.coalesce(F.col("_new_sid"), F.col("stadium_id").cast("long"))
+        "stadium_id", F.coalesce("_new_sid", "stadium_id").cast("int")
     ).drop("_team", "_new_sid")
 
 

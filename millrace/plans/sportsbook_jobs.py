@@ -134,7 +134,7 @@ def build_sportsbook_warehouse(spark: SparkSession, source_dir: str, target_dir:
     games = overwrite_table(src.games(), f"{root}/games")
     teams = spark.read.parquet(f"{root}/teams")
     filled = materialize(sb.backfill_team_venues(teams, games, stadiums))
-    overwrite_table(filled.withColumn("stadium_id", F.col("stadium_id").cast("int")), f"{root}/teams")
+    overwrite_table(filled, f"{root}/teams")
     overwrite_table(sb.bettor_rejects(src.bettors), f"{root}/customers_rejected")
     overwrite_table(src.customers(), f"{root}/customers")
     overwrite_table(sb.load_bets(src.bet_log, games), f"{root}/bets")

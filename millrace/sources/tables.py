@@ -7,11 +7,15 @@ Parquet folders; a target written in batches keeps each batch in its own
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.times import ntz_lit
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``source_dir`` (``<dir>/<name>.parquet``)."""
@@ -60,3 +64,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
+
+def batches_of_day(commits: DataFrame, day: dt.date) -> list[int]:
+    """Ids of the batches committed on ``day``, from their markers (one row for each batch)."""
+    start = dt.datetime.combine(day, dt.time())
+    that_day = (F.col("committed_at") >= ntz_lit(start)) & (F.col("committed_at") < ntz_lit(start + dt.timedelta(days=1)))
+    return [r.batch_id for r in commits.filter(that_day).select("batch_id").distinct().collect()]
