@@ -1,86 +1,35 @@
-"""Student t and F tail probabilities and quantiles for model summaries.
+"""Tail probabilities and quantiles of Student's t and the F distribution, for model summaries.
 
-These run on the driver over a handful of fitted statistics. They use the
-regularised incomplete beta function, evaluated by its continued fraction
-with the modified Lentz method (standard numerical analysis).
+With x = cos(u)**2, the F distribution with d1 and d2 degrees of freedom has a density
+proportional to sin(u)**(d1 - 1) * cos(u)**(d2 - 1) between 0 and pi / 2 (NIST DLMF
+8.17.1 after this substitution). It has one peak and is smooth, so Gauss-Legendre
+quadrature over a few panels around the peak is exact to rounding. The tail is divided
+by the whole, and no gamma function is needed. A squared t value has an F distribution.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 
-def _beta_cf(a: float, b: float, x: float, max_iter: int = 500, eps: float = 1e-15) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(48)
+#: Panels on each side of where an integral is largest, four widths of the peak each.
+_PANELS = 10
 
 
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
-
-
-def t_two_sided_p(t: float, df: float) -> float:
-    """P(|T| > |t|) for Student t with ``df`` degrees of freedom."""
-    if math.isnan(t) or df <= 0:
-        return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
-
-
-def t_cdf(t: float, df: float) -> float:
-    p = 0.5 * t_two_sided_p(t, df)
-    return 1.0 - p if t > 0 else p
-
-
-def t_quantile(q: float, df: float) -> float:
-    """The ``q`` quantile of Student t, by bisection on the distribution function."""
-    if df <= 0:
-        return float("nan")
-    lo, hi = -1.0, 1.0
-    while t_cdf(lo, df) > q:
-        lo *= 2.0
-    while t_cdf(hi, df) < q:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_cdf(mid, df) < q:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-13 * max(1.0, abs(mid)):
-            break
-    return 0.5 * (lo + hi)
+def _log_integral(low: float, d1: float, d2: float) -> float:
+    """Logarithm of the density's integral from ``low`` to pi / 2."""
+    peak = math.atan2(math.sqrt(max(d1 - 1, 0)), math.sqrt(max(d2 - 1, 0))) if d1 + d2 > 2 else low
+    panel = 4 / math.sqrt(2 * max(d1 + d2 - 2, 1))
+    largest = max(low, peak)
+    start, end = max(low, largest - _PANELS * panel), min(math.pi / 2, largest + _PANELS * panel)
+    edges = np.linspace(start, end, max(2, math.ceil((end - start) / panel) + 1))
+    half = np.diff(edges)[:, None] / 2
+    u = edges[:-1, None] + half * (1 + _NODES)
+    logs = (d1 - 1) * np.log(np.sin(u)) + (d2 - 1) * np.log(np.cos(u))
+    top = logs.max()
+    return top + math.log((np.exp(logs - top) * _WEIGHTS * half).sum())
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:
@@ -91,8 +40,26 @@ def f_sf(f: float, d1: float, d2: float) -> float:
         return 1.0
     if math.isinf(f):
         return 0.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    return min(1.0, math.exp(_log_integral(math.atan(math.sqrt(d1 * f / d2)), d1, d2) - _log_integral(0.0, d1, d2)))
+
+
+def t_two_sided_p(t: float, df: float) -> float:
+    """P(|T| > |t|) for Student t with ``df`` degrees of freedom."""
+    return f_sf(t * t, 1, df)
 
 
-def norm_sf(z: float) -> float:
-    return 0.5 * math.erfc(z / math.sqrt(2.0))
+def t_quantile(q: float, df: float) -> float:
+    """The ``q`` quantile of Student t, by bisection on its tail."""
+    if df <= 0:
+        return float("nan")
+    if q < 0.5:
+        return -t_quantile(1 - q, df)
+    tail, low, high = 2 * (1 - q), 0.0, 1.0
+    while t_two_sided_p(high, df) > tail:
+        low, high = high, 2 * high
+    while (middle := (low + high) / 2) not in (low, high):
+        if t_two_sided_p(middle, df) > tail:
+            low = middle
+        else:
+            high = middle
+    return middle

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,6 +24,7 @@ from pyspark.sql.types import (
 
 from millrace.operators.distributions import f_sf, t_quantile, t_two_sided_p
 from millrace.operators.keys import RANGE, assign_keys, carry, in_ranges
+from millrace.operators.normality import jarque_bera, omnibus
 
 DEFAULT_QUANTILES = (0.25, 0.5, 0.75)
 
@@ -163,6 +165,47 @@ def corr_matrix(df: DataFrame, columns: Sequence[str], labels: dict | None = Non
     return upper.unionByName(lower)
 
 
+def corr_with_levels(df: DataFrame, measures: Sequence[str], column: str, levels: Sequence[str],
+                     labels: Sequence[str]) -> DataFrame:
+    """:func:`corr_matrix` of ``measures`` and of an indicator, named in ``labels``, for each of ``levels``.
+
+    One pass counts each level's rows and averages each measure within it, among the
+    rows that have the measure; the indicators are never built.
+    """
+    own = [F.col(c).cast("double") for c in measures]
+    per_level = df.groupBy(column).agg(
+        F.count("*").alias("n"), *[F.count(c).alias(f"n{i}") for i, c in enumerate(own)],
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(own)],
+    )
+    found = {row[column]: row for row in per_level.collect()}
+    spreads = df.agg(*[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(own)]).first()
+
+    def shares(count: str) -> tuple[np.ndarray, int]:
+        total = sum(row[count] for row in found.values())
+        return np.array([found[v][count] / total if v in found and total else 0.0 for v in levels]), total
+
+    rows = []
+    for i, name in enumerate(measures):
+        share, total = shares(f"n{i}")
+        mean = sum(row[f"n{i}"] * (row[f"m{i}"] or 0.0) for row in found.values()) / max(total, 1)
+        inside = np.array([(found[v][f"m{i}"] if v in found else None) or 0.0 for v in levels])
+        varies = total > 1 and (spreads[f"v{i}"] or 0.0) > 0
+        for label, p, m in zip(labels, share, inside):
+            r = (m - mean) * math.sqrt(p / (1 - p) / spreads[f"v{i}"]) if varies and 0 < p < 1 else None
+            rows += [(name, label, r), (label, name, r)]
+    share, _ = shares("n")
+    odds = np.sqrt(share / np.where(share < 1, 1 - share, 1))
+    both = np.where((share > 0) & (share < 1), odds, np.nan)
+    table = -np.outer(both, both).clip(-1, 1)
+    np.fill_diagonal(table, np.where(np.isnan(both), np.nan, 1.0))
+    flat = pa.table({
+        "col_a": [c for c, *_ in rows] + np.repeat(np.array(labels, object), len(labels)).tolist(),
+        "col_b": [c for _, c, _ in rows] + list(labels) * len(labels),
+        "r": pa.array(np.array([r for *_, r in rows] + table.ravel().tolist(), float), from_pandas=True),
+    }, schema=pa.schema({"col_a": pa.string(), "col_b": pa.string(), "r": pa.float64()}))
+    return corr_matrix(df, measures).unionByName(df.sparkSession.createDataFrame(flat))
+
+
 # ---------------------------------------------------------------- least squares
 
 
@@ -205,41 +248,71 @@ class OlsResult:
         )
 
 
-def _moments(df: DataFrame, names: Sequence[str]) -> dict:
-    """Row count, means and sample covariances of ``names`` (rows already complete)."""
-    rows = _pairs_long(df, names).groupBy("_i", "_j").agg(
+@dataclass
+class Moments:
+    """Rows, means and sample covariances of some columns: all that a least-squares fit needs."""
+
+    names: list[str]
+    n: int
+    means: np.ndarray
+    cov: np.ndarray
+
+
+def moments(df: DataFrame, names: Sequence[str]) -> Moments:
+    """Moments of ``names`` over rows with no nulls in them."""
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in names]).dropna()
+    rows = _pairs_long(data, names).groupBy("_i", "_j").agg(
         F.count("_y").alias("n"), F.avg("_y").alias("mean_y"), F.covar_samp("_y", "_x").alias("cov")
     ).collect()
-    out: dict = {"n": 0}
+    out = Moments(list(names), max((r.n for r in rows), default=0), np.zeros(len(names)), np.zeros((len(names),) * 2))
     for r in rows:
-        i, j = r["_i"], r["_j"]
-        out["n"] = max(out["n"], r["n"])
-        if i == j:
-            out[f"m_{i}"] = r["mean_y"]
-        out[f"c_{i}_{j}"] = r["cov"]
+        if r._i == r._j:
+            out.means[r._i] = r.mean_y
+        out.cov[r._i, r._j] = out.cov[r._j, r._i] = 0.0 if r.cov is None or math.isnan(r.cov) else r.cov
+    return out
+
+
+def level_moments(df: DataFrame, measures: Sequence[str], column: str, levels: Sequence[str],
+                  labels: Sequence[str]) -> Moments:
+    """Moments of ``measures`` and of a 0/1 indicator, named in ``labels``, for each of ``levels`` of ``column``.
+
+    The indicators are never built. A level's share of the rows, and the means of the
+    measures within it, give its covariances, so the data shrink to one row per level.
+    """
+    data = df.select(column, *[F.col(c).cast("double").alias(c) for c in measures]).dropna(subset=list(measures))
+    dense = moments(data, measures)
+    per_level = data.groupBy(column).agg(F.count("*").alias("_n"), *[F.avg(c).alias(c) for c in measures])
+    found = {r[column]: r for r in per_level.collect()}
+    counts = np.array([found[v]["_n"] if v in found else 0 for v in levels], float)
+    inside = np.array([[found[v][c] for c in measures] if v in found else dense.means for v in levels])
+    k, shares = len(measures), counts / max(dense.n, 1)
+    out = Moments([*measures, *labels], dense.n, np.append(dense.means, shares), np.zeros((k + len(levels),) * 2))
+    if dense.n > 1:
+        scale = dense.n / (dense.n - 1)
+        out.cov[:k, :k] = dense.cov
+        out.cov[k:, k:] = (np.diag(shares) - np.outer(shares, shares)) * scale
+        if len(levels):
+            out.cov[k:, :k] = (inside - dense.means) * shares[:, None] * scale
+            out.cov[:k, k:] = out.cov[k:, :k].T
     return out
 
 
 def ols(df: DataFrame, y: str, xs: Sequence[str], rel_tol: float = 1e-10) -> OlsResult:
-    """Least squares of ``y`` on an intercept and ``xs`` over rows with no nulls.
+    """Least squares of ``y`` on an intercept and ``xs`` over rows with no nulls (see :func:`fit_ols`)."""
+    return fit_ols(moments(df, [*xs, y]), y, xs, rel_tol)
+
+
+def fit_ols(m: Moments, y: str, xs: Sequence[str], rel_tol: float = 1e-10) -> OlsResult:
+    """Least squares of ``y`` on an intercept and ``xs`` from their moments.
 
     A regressor that is constant, or an exact linear combination of the
     intercept and earlier regressors, is left out of the fit and reported with
     null statistics. Standard errors use ``s^2 (X'X)^-1`` with
     ``s^2 = SSR / (n - p)``; p-values and 95% intervals use Student t.
     """
-    xs = list(xs)
-    names = xs + [y]
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in names]).dropna()
-    m = _moments(data, names)
-    n = int(m["n"])
-    k = len(xs)
-    means = np.array([m.get(f"m_{i}") or 0.0 for i in range(k + 1)], dtype=float)
-    cov = np.zeros((k + 1, k + 1))
-    for i in range(k + 1):
-        for j in range(i, k + 1):
-            v = m.get(f"c_{i}_{j}")
-            cov[i, j] = cov[j, i] = 0.0 if v is None or (isinstance(v, float) and math.isnan(v)) else v
+    xs, n, k = list(xs), m.n, len(xs)
+    order = [m.names.index(c) for c in [*xs, y]]
+    means, cov = m.means[order], m.cov[np.ix_(order, order)]
     scp = cov * max(n - 1, 0)  # centred cross products
     kept: list[int] = []
     for j in range(k):
@@ -364,34 +437,6 @@ def ols_fit_frame(spark: SparkSession, res: OlsResult) -> DataFrame:
     return spark.createDataFrame([tuple(s[f.name] for f in FIT_SCHEMA.fields)], FIT_SCHEMA)
 
 
-def _skewtest_z(skew: float, n: int) -> float:
-    """D'Agostino's normal approximation for the sample skewness."""
-    y = skew * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1.0 + math.sqrt(2.0 * (beta2 - 1.0))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1.0))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1.0))
-
-
-def _kurtosistest_z(kurt: float, n: int) -> float:
-    """Anscombe and Glynn's normal approximation for the sample kurtosis (Pearson)."""
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurt - e) / math.sqrt(varb2)
-    sqrtbeta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(
-        (6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3))
-    )
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1.0 + 4.0 / (sqrtbeta1**2)))
-    term1 = 1.0 - 2.0 / (9.0 * a)
-    denom = 1.0 + x * math.sqrt(2.0 / (a - 4.0))
-    if denom == 0:
-        return float("nan")
-    term2 = math.copysign(1.0, denom) * abs((1.0 - 2.0 / a) / denom) ** (1.0 / 3.0)
-    return (term1 - term2) / math.sqrt(2.0 / (9.0 * a))
-
-
 def ols_diagnostics(df: DataFrame, res: OlsResult, y: str, order_by: Sequence[str]) -> dict:
     """Residual skew, kurtosis, omnibus and Jarque-Bera tests, Durbin-Watson
     (residuals in ``order_by`` order) and the condition number of the design."""
@@ -408,24 +453,18 @@ def ols_diagnostics(df: DataFrame, res: OlsResult, y: str, order_by: Sequence[st
         F.sum(F.col("_e") * F.col("_e")).alias("ss"),
     ).first()
     n = int(m["n"])
-    skew = m["skew"]
-    kurt = None if m["kurt"] is None else m["kurt"] + 3.0
+    skew, excess = m["skew"], m["kurt"]
     ranked = assign_keys(resid, "_t", list(order_by))
     prev = ranked.select((F.col("_t") + 1).alias("_t"), F.col("_e").alias("_prev"))
     ssd = ranked.join(prev, "_t").agg(F.sum((F.col("_e") - F.col("_prev")) ** 2)).first()[0]
     dw = None if not m["ss"] else (ssd or 0.0) / m["ss"]
-    omnibus = omni_p = jb = jb_p = None
-    if skew is not None and kurt is not None and n >= 8:
-        zs, zk = _skewtest_z(skew, n), _kurtosistest_z(kurt, n)
-        omnibus = zs * zs + zk * zk
-        omni_p = math.exp(-omnibus / 2.0)
-    if skew is not None and kurt is not None:
-        jb = n / 6.0 * (skew * skew + (kurt - 3.0) ** 2 / 4.0)
-        jb_p = math.exp(-jb / 2.0)
+    shaped = skew is not None and excess is not None
+    joint, joint_p = omnibus(skew, excess, n) if shaped and n >= 8 else (None, None)
+    jb, jb_p = jarque_bera(skew, excess, n) if shaped else (None, None)
     eig = np.linalg.eigvalsh(res.gram) if res.gram is not None and res.gram.size else np.array([])
     cond = float(math.sqrt(eig.max() / eig.min())) if eig.size and eig.min() > 0 else None
     return dict(
-        n=n, skew=skew, kurtosis=kurt, omnibus=omnibus, omnibus_pvalue=omni_p,
+        n=n, skew=skew, kurtosis=excess + 3.0 if shaped else None, omnibus=joint, omnibus_pvalue=joint_p,
         jarque_bera=jb, jarque_bera_pvalue=jb_p, durbin_watson=dw, condition_number=cond,
     )
 

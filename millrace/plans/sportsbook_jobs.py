@@ -22,7 +22,8 @@ from millrace.plans import sportsbook as sb
 from millrace.plans import sportsbook_reports as rep
 from millrace.plans.value_drivers import (
     BASE_MEASURES,
-    by_color_design,
+    by_color_correlation,
+    by_color_fit,
     value_driver_data,
 )
 from millrace.session import materialize, work_dir
@@ -274,17 +275,11 @@ def value_drivers_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame
     return spark.createDataFrame(rows, "statistic string, value double")
 
 
-def _color_data(spark: SparkSession, source_dir: str):
-    return by_color_design(_value_data(spark, source_dir))
-
-
 def value_drivers_by_color_ols(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Least squares of customer value on age, tenure, income and colour indicators."""
-    data, regressors, labels = _color_data(spark, source_dir)
-    return ols_coefficients_frame(spark, ols(data, "customer_value", regressors), labels)
+    """Regression of customer value on age, tenure year, income and colour indicators."""
+    return ols_coefficients_frame(spark, by_color_fit(_value_data(spark, source_dir)))
 
 
 def value_drivers_by_color_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pearson correlations among customer value, its drivers and the colour indicators."""
-    data, regressors, labels = _color_data(spark, source_dir)
-    return corr_matrix(data, [*regressors, "customer_value"], labels)
+    """Correlations of the colour model's measures and the customer value."""
+    return by_color_correlation(_value_data(spark, source_dir))

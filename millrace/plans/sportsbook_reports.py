@@ -346,19 +346,22 @@ def top_staked_games(bets: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def stake_quartiles_approx(bets: DataFrame, customers: DataFrame, accuracy: int = 10000) -> DataFrame:
+def stake_quartiles_approx(bets: DataFrame, customers: DataFrame, k: int = 1000) -> DataFrame:
     """Approximate stake quartiles per customer type, for very large bet tables.
 
-    ``percentile_approx`` keeps a bounded sketch per group (rank error about
-    ``1 / accuracy``), so a type holding most bets needs no more memory.
+    Bets shrink to one quantile sketch per customer, and only sketches are joined and
+    merged per type. With ``k`` values a level, a sketch's rank error is about 0.3%.
     """
-    j = bets.select("customer_id", "bet_amount").join(customers.select("customer_id", "customer_type"), "customer_id")
-    q = F.percentile_approx(F.col("bet_amount"), [0.25, 0.5, 0.75], accuracy)
-    return j.groupBy("customer_type").agg(F.count("*").cast("long").alias("n_bets"), q.alias("_q")).select(
+    own = bets.groupBy("customer_id").agg(
+        F.count("*").alias("_n"), F.kll_sketch_agg_bigint(F.col("bet_amount").cast("long"), k).alias("_stakes")
+    )
+    per_type = own.join(customers.select("customer_id", "customer_type"), "customer_id").groupBy("customer_type").agg(
+        F.sum("_n").alias("n_bets"), F.kll_merge_agg_bigint("_stakes", k).alias("_stakes")
+    )
+    quartiles = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+    return per_type.select(
         "customer_type", "n_bets",
-        F.col("_q")[0].cast("int").alias("q25"),
-        F.col("_q")[1].cast("int").alias("q50"),
-        F.col("_q")[2].cast("int").alias("q75"),
+        *[F.kll_sketch_get_quantile_bigint("_stakes", F.lit(q)).cast("int").alias(name) for name, q in quartiles.items()],
     )
 
 

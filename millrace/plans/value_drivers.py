@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.rules import case_map
+from millrace.operators.stats import OlsResult, corr_with_levels, fit_ols, level_moments
 
 # Customer type codes used as a numeric driver; any other type is 0.
 TYPE_CODES = {"type1": 1, "type2": 2}
@@ -40,19 +41,21 @@ def value_driver_data(customers: DataFrame, values: DataFrame) -> DataFrame:
     )
 
 
-def one_hot(df: DataFrame, column: str, drop_first: bool = True):
-    """0/1 indicator per distinct non-null value (code point order), less the
-    first when ``drop_first``. Null gives all zeros.
+def indicator_levels(df: DataFrame, column: str) -> list[str]:
+    """Distinct non-null values in code point order, less the first: those that get an indicator."""
+    found = df.select(column).dropna().distinct().collect()
+    return sorted((r[0] for r in found), key=lambda s: s.encode("utf-8"))[1:]
+
 
-    The levels are a distinct of one column; each becomes a column. Spark column names ignore
-    case, so ``Blue`` and ``blue`` get positional column names; the returned
-    labels map each column to its display name ``<column>_<value>``.
-    Returns the frame, the indicator columns and the labels.
+def one_hot(df: DataFrame, column: str):
+    """A 0/1 indicator column for each of :func:`indicator_levels`. Null gives all zeros.
+
+    Spark column names ignore case, so ``Blue`` and ``blue`` get positional column
+    names; the returned labels map each column to its display name ``<column>_<value>``.
+    Returns the frame, the indicator columns and the labels. Models of many levels use
+    :func:`by_color_fit` and :func:`by_color_correlation`, which build no columns.
     """
-    found = df.select(column).dropna().distinct().collect()
-    levels = sorted((r[0] for r in found), key=lambda s: s.encode("utf-8"))
-    if drop_first:
-        levels = levels[1:]
+    levels = indicator_levels(df, column)
     names = [f"_{column}_level_{i}" for i in range(len(levels))]
     labels = {n: f"{column}_{v}" for n, v in zip(names, levels)}
     out = df.withColumns(
@@ -61,8 +64,17 @@ def one_hot(df: DataFrame, column: str, drop_first: bool = True):
     return out, names, labels
 
 
-def by_color_design(data: DataFrame):
-    """Regressors of the colour model: age, tenure year, income and colour
-    indicators; also the display label of each indicator column."""
-    out, names, labels = one_hot(data, "mode_color")
-    return out, [*COLOR_MEASURES, *names], labels
+def by_color_fit(data: DataFrame) -> OlsResult:
+    """Regression of the value on age, tenure year, income and colour indicators."""
+    levels = indicator_levels(data, "mode_color")
+    labels = [f"mode_color_{v}" for v in levels]
+    found = level_moments(data, [*COLOR_MEASURES, "customer_value"], "mode_color", levels, labels)
+    return fit_ols(found, "customer_value", [*COLOR_MEASURES, *labels])
+
+
+def by_color_correlation(data: DataFrame) -> DataFrame:
+    """Correlations among age, tenure year, income, the value and the colour indicators."""
+    levels = indicator_levels(data, "mode_color")
+    return corr_with_levels(
+        data, [*COLOR_MEASURES, "customer_value"], "mode_color", levels, [f"mode_color_{v}" for v in levels]
+    )

@@ -63,7 +63,7 @@ def test_corr_matrix_pairwise_complete_and_constant(spark):
     rows = [(float(a), float(b) if i % 5 else None, 1.0) for i, (a, b) in enumerate(zip(x, y))]
     got = {(r.col_a, r.col_b): r.r for r in corr_matrix(spark.createDataFrame(rows, "x double, y double, c double"),
                                                         ["x", "y", "c"]).collect()}
-    mask = [i % 5 != 0 for i in range(40)]
+    mask = [i % 5 != 0 for i in range(8)]
     want = np.corrcoef(x[mask], y[mask])[0, 1]
     assert math.isclose(got[("x", "y")], want, rel_tol=1e-9) and got[("x", "y")] == got[("y", "x")]
     assert got[("x", "x")] == 1.0 and got[("c", "c")] is None and got[("x", "c")] is None
@@ -198,3 +198,79 @@ def test_quantiles_of_repeated_values(spark):
     assert {r.k: (r.q25, r.q50, r.q75) for r in got.collect()} == {
         k: tuple(np.quantile(v, [0.25, 0.5, 0.75]).tolist()) for k, v in groups.items()
     }
+
+
+def test_colour_models_equal_those_with_built_indicators(spark):
+    from millrace.plans import value_drivers as vd
+
+    rng = np.random.default_rng(5)
+    colors = [None, "Blue", "blue", "red", "a.b", "customer_age"] + [f"c{i}" for i in range(8)]
+    rows = []
+    for i in range(500):
+        age, since, income, value = rng.normal(size=4) * 10
+        color = colors[int(rng.integers(len(colors)))]
+        missing = rng.random(4) < 0.05
+        rows.append([None if m else float(v) for m, v in zip(missing, (age, since, income, value + 3 * age))] + [color])
+    rows += [[None, 1.0, 2.0, 3.0, "never complete"], [1.0, None, None, None, "once"]]
+    data = spark.createDataFrame(rows, "customer_age double, customer_since double, customer_income double, "
+                                       "customer_value double, mode_color string")
+    built, names, labels = vd.one_hot(data, "mode_color")
+    want = ols(built, "customer_value", [*vd.COLOR_MEASURES, *names])
+    got = vd.by_color_fit(data)
+    assert got.terms == [labels.get(t, t) for t in want.terms] and got.n == want.n
+    for field in ("estimate", "std_error", "t_value", "p_value", "ci_low"):
+        for a, b in zip(getattr(got, field), getattr(want, field)):
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9), (field, a, b)
+    want = {(r.col_a, r.col_b): r.r for r in corr_matrix(built, [*vd.COLOR_MEASURES, "customer_value", *names], labels).collect()}
+    got = vd.by_color_correlation(data).collect()
+    assert len(got) == len(want) == (4 + len(names)) ** 2
+    for a, b, r in got:
+        assert (r is None and want[a, b] is None) or math.isclose(r, want[a, b], abs_tol=1e-9), (a, b, r, want[a, b])
+
+
+def test_normality_scores_known_values():
+    from millrace.operators.normality import kurtosis_score, skewness_score
+
+    def shape(values):
+        d = np.array(values) - np.mean(values)
+        return (d**3).mean() / (d**2).mean() ** 1.5, (d**4).mean() / (d**2).mean() ** 2 - 3
+
+    # Published examples of both tests.
+    assert math.isclose(skewness_score(shape([2, 8, 0, 4, 1, 9, 9, 0])[0], 8), 0.44626385374196975, rel_tol=1e-9)
+    assert math.isclose(kurtosis_score(shape(range(20))[1], 20), -1.7058104152122062, rel_tol=1e-9)
+
+
+def test_residual_diagnostics(spark):
+    from millrace.operators.stats import ols_diagnostics
+
+    rng = np.random.default_rng(8)
+    x, e = rng.normal(size=200), rng.exponential(size=200)
+    data = spark.createDataFrame([(i, float(a), float(2 * a + b)) for i, (a, b) in enumerate(zip(x, e))], "id int, x double, y double")
+    got = ols_diagnostics(data, ols(data, "y", ["x"]), "y", ["id"])
+    design = np.stack([np.ones(200), x], axis=1)
+    rest = 2 * x + e - design @ np.linalg.lstsq(design, 2 * x + e, rcond=None)[0]
+    spread = (rest**2).mean()
+    skew, kurtosis = (rest**3).mean() / spread**1.5, (rest**4).mean() / spread**2
+    want = {
+        "n": 200, "skew": skew, "kurtosis": kurtosis, "jarque_bera": 200 / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4),
+        "durbin_watson": (np.diff(rest) ** 2).sum() / (rest**2).sum(), "condition_number": np.linalg.cond(design),
+    }
+    assert all(math.isclose(got[k], v, rel_tol=1e-8) for k, v in want.items())
+    assert got["omnibus"] > 20 and got["omnibus_pvalue"] < 1e-4
+
+
+def test_stake_quartiles_are_near_the_right_rank(spark):
+    rng = np.random.default_rng(3)
+    customer = np.minimum(rng.zipf(1.3, 30_000), 2000)  # one customer holds a third of the bets
+    stakes = (rng.pareto(1.5, 30_000) * 100 + customer % 7).astype(int)
+    bets = spark.createDataFrame(pd.DataFrame({"customer_id": customer, "bet_amount": stakes.astype("int32")}))
+    kinds = {c: [None, "type1", "type2 "][c % 3] for c in range(1, 1990)}
+    customers = spark.createDataFrame(list(kinds.items()), "customer_id long, customer_type string")
+    got = {r.customer_type: r for r in rep.stake_quartiles_approx(bets, customers).collect()}
+    assert got.keys() == {None, "type1", "type2 "}
+    for kind, row in got.items():
+        own = np.sort([s for c, s in zip(customer, stakes) if kinds.get(c, "none") == kind])
+        assert row.n_bets == len(own)
+        for q, value in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
+            low, high = np.searchsorted(own, value), np.searchsorted(own, value, side="right")
+            assert low < high and low - 0.01 * len(own) <= q * len(own) <= high + 0.01 * len(own)
