@@ -3,28 +3,29 @@
 *Latent space.* Items are cut into pieces short enough that some passage holds
 each of them whole. Pieces are TF-IDF vectors over their words, with document
 frequencies counted over the whole collection. A randomised SVD of these vectors
-gives a space of few dimensions: tasks multiply their pieces with a thin random
-matrix, and the driver adds up the products, whose size depends on the pieces'
-vocabulary and not on the documents. No more pieces share a space than it has
-dimensions, so it holds each of them in full, however large the benchmark is.
-
-*Search.* Every document is read as overlapping passages. A passage whose words
-the items hardly use can't be near any of them: the part of its vector inside
-their vocabulary bounds what it can reach. The others are projected and compared
-with all pieces. A passage is near a piece if their cosine is high, or if it
-holds most of the piece's weight, whatever other words stand around it. A piece
-that occurs word for word always passes.
+gives a space with at most half as many dimensions as pieces, in which related
+pieces lie close: tasks multiply their pieces with a thin random matrix, and the
+driver adds up the products, whose size depends on the pieces' vocabulary and not
+on the documents.
+
+*Search.* Every document is read as overlapping passages. A passage that hardly has
+words of the items can't be near any of them. The others are projected into the
+space and compared with all pieces; one is near a piece if it reaches most of the
+piece's length there. The space blurs what is rare, so items that occur word for
+word are also found by fingerprints of a few of their words in a row, which misses
+none.
 
 *Check.* A near passage counts only if the words around it hold most of the
 item in the same order, by the longest common subsequence, and most of the
 item's answer.
 
-Items are handled in blocks of bounded size, so a large benchmark takes more
-passes over the documents and no more memory.
+Items are handled in blocks of bounded size. One pass over the documents searches
+for several blocks; a larger benchmark takes more passes, not more memory.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -33,18 +34,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.words import ASCII_SIGNS, Block, Lookup, blocks, separators, spread
+from millrace.llm.words import ASCII_SIGNS, Block, Lookup, blocks, separators, sequence_hashes, spread
 
 ITEMS_A_BLOCK = 2000
 BYTES_A_BLOCK = 600_000
-DIMENSIONS = 256
+#: Blocks that one pass over the documents looks for.
+BLOCKS_A_PASS = 4
+#: Most dimensions of a latent space; it also has at most half as many as there are pieces.
+DIMENSIONS = 128
+#: Words of the sequences that show an item word for word.
+SEQUENCE = 8
 PASSAGE = 36
 STRIDE = 12
 #: Most words of a piece: wherever it stands, one passage holds all of it.
 PIECE = PASSAGE - STRIDE + 1
-LEAST_COSINE = 0.45
-#: Least share of a piece's weight in a passage that is near it at a lower cosine.
-LEAST_WEIGHT = 0.8
+#: Least share of a piece's length in the latent space that a near passage reaches.
+LEAST_REACH = 0.6
+#: Least share of the lightest piece's weight that the items' words have in a near passage.
+LEAST_WEIGHT = 0.7
 #: Least share of an item's words found in order, and of its answer's words.
 LEAST_COMMON = 0.6
 LEAST_ANSWER = 0.5
@@ -56,12 +63,11 @@ _WORDS = separators(ASCII_SIGNS)
 
 @dataclass
 class Pieces:
-    """Pieces of items that share a latent space; ``words`` are places in ``used``."""
+    """Pieces of the items of a block; ``words`` are places in the items' vocabulary."""
 
     items: np.ndarray
     words: np.ndarray
     bounds: np.ndarray
-    used: np.ndarray
     rarity: np.ndarray
     space: np.ndarray | None = None
     vectors: np.ndarray | None = None
@@ -81,8 +87,8 @@ class Items:
     vocabulary: np.ndarray
     answers: list[np.ndarray | None]
     rarity: np.ndarray | None = None
-    usual: float = 0.0
-    pieces: list[Pieces] | None = None
+    pieces: Pieces | None = None
+    sequences: list[tuple[int, Lookup, np.ndarray, np.ndarray]] | None = None
 
     def of(self, item: int) -> np.ndarray:
         return self.words[self.bounds[item] : self.bounds[item + 1]]
@@ -167,10 +173,10 @@ def _gram(shared) -> Callable:
 
 
 def latent_space(spark: SparkSession, pieces: Pieces) -> np.ndarray:
-    """Right singular vectors of the pieces' TF-IDF matrix, one column each."""
-    n = len(pieces.items)
-    width = min(n, len(pieces.used))
-    matrix = np.random.default_rng(0).standard_normal((len(pieces.used), width))
+    """First right singular vectors of the pieces' TF-IDF matrix, one column each."""
+    n, words = len(pieces.items), len(pieces.rarity)
+    rank = max(1, min(DIMENSIONS, n // 2, words))
+    matrix = np.random.default_rng(0).standard_normal((words, min(rank + 8, n, words)))
     rows = spark.range(n, numPartitions=min(4, n)).select(F.col("id").alias("piece"))
     for _ in range(2):
         matrix, _ = np.linalg.qr(matrix)
@@ -179,11 +185,11 @@ def latent_space(spark: SparkSession, pieces: Pieces) -> np.ndarray:
         product = sum(np.frombuffer(p.total).reshape(matrix.shape) for p in parts)
         basis, matrix = matrix, product
     values, turn = np.linalg.eigh(basis.T @ product)
-    return basis @ turn[:, np.argsort(-values)]
+    return basis @ turn[:, np.argsort(-values)[:rank]]
 
 
-def cut_items(items: Items) -> list[Pieces]:
-    """Pieces of at most ``PIECE`` words that cover all items, by the space they share.
+def cut_items(items: Items) -> Pieces:
+    """Pieces of at most ``PIECE`` words that cover all items.
 
     The last piece of a long item starts early enough to be as long as the others.
     """
@@ -192,11 +198,25 @@ def cut_items(items: Items) -> list[Pieces]:
     item = np.repeat(np.arange(len(counts)), number)
     length = np.minimum(counts, PIECE)[item]
     first = items.bounds[item] + np.minimum(PIECE * spread(np.zeros(len(counts), np.int64), number), counts[item] - length)
+    return Pieces(item, items.words[spread(first, length)], np.append(0, np.cumsum(length)), items.rarity)
+
+
+def rare_sequences(items: Items) -> list[tuple[int, Lookup, np.ndarray, np.ndarray]]:
+    """The rarest ``SEQUENCE`` words in a row of each piece, or all of a shorter one, by their number of words."""
+    pieces, found = items.pieces, {}
+    weights = np.append(0, np.cumsum(items.rarity[pieces.words]))
+    for item, a, b in zip(pieces.items.tolist(), pieces.bounds[:-1].tolist(), pieces.bounds[1:].tolist()):
+        size = min(SEQUENCE, b - a)
+        starts = np.arange(a, b - size + 1)
+        found.setdefault(size, []).append((starts[np.argmax(weights[starts + size] - weights[starts])], item))
     out = []
-    for i in range(0, len(item), DIMENSIONS):
-        some = slice(i, i + DIMENSIONS)
-        used, words = np.unique(items.words[spread(first[some], length[some])], return_inverse=True)
-        out.append(Pieces(item[some], words, np.append(0, np.cumsum(length[some])), used, items.rarity[used]))
+    for size, places in found.items():
+        starts, owners = np.array(places).T
+        hashes = sequence_hashes(items.vocabulary[pieces.words], starts, size)
+        order = np.argsort(hashes, kind="stable")
+        distinct, first = np.unique(hashes[order], return_index=True)
+        # Items that share a sequence lie between two bounds.
+        out.append((size, Lookup(distinct), np.append(first, len(order)), owners[order]))
     return out
 
 
@@ -223,48 +243,48 @@ def common_in_order(item: np.ndarray, words: np.ndarray) -> int:
     return len(item) - free.bit_count()
 
 
-def _near(items: Items, lookup: Lookup, block: Block) -> Iterator[tuple[int, int, int, int, np.ndarray, np.ndarray]]:
+def _word_for_word(items: Items, block: Block, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, item, and first and last word of each of the items' rare sequences in a block."""
+    for size, lookup, bounds, owners in items.sequences:
+        at, found = block.windows(hashes, size)
+        where, which = lookup.find(found)
+        shared = bounds[which + 1] - bounds[which]
+        first = np.repeat(at[where], shared)
+        yield np.searchsorted(block.first, first, side="right") - 1, owners[spread(bounds[which], shared)], first, first + size
+
+
+def _near(
+    items: Items, lookup: Lookup, block: Block, hashes: np.ndarray
+) -> Iterator[tuple[int, int, int, int, np.ndarray, np.ndarray]]:
     """Text, item, and first and last word of each run of passages near an item."""
-    at, place = lookup.find(block.word_hashes(fold_case=True))
-    square = np.full(len(block.starts), items.usual**2)
-    square[at] = items.rarity[place] ** 2
-    known = np.zeros(len(square))
-    known[at] = square[at]
-    total, inside = np.append(0, np.cumsum(square)), np.append(0, np.cumsum(known))
+    pieces = items.pieces
+    at, place = lookup.find(hashes)
+    known = np.zeros(len(block.starts))
+    known[at] = items.rarity[place] ** 2
+    inside = np.append(0, np.cumsum(known))
     counts = block.counts
     passages = np.where(counts > 0, np.maximum(-(-(counts - PASSAGE) // STRIDE), 0) + 1, 0)
     text = np.repeat(np.arange(block.texts), passages)
     first = block.first[text] + STRIDE * spread(np.zeros(block.texts, np.int64), passages)
     last = np.minimum(first + PASSAGE, block.first[text + 1])
-    norm = np.sqrt(np.maximum(total[last] - total[first], 1e-12))
-    bound = np.sqrt(np.maximum(inside[last] - inside[first], 0))
-    least = min(_norms(p.words, p.bounds, p.rarity).min() for p in items.pieces)
-    left = np.flatnonzero((bound >= LEAST_COSINE * norm) | (bound >= LEAST_WEIGHT * least))
-    places = []
-    for pieces in items.pieces:
-        places.append(np.full(len(items.vocabulary) + 1, len(pieces.used)))
-        places[-1][pieces.used] = np.arange(len(pieces.used))
+    least = _norms(pieces.words, pieces.bounds, items.rarity).min()
+    left = np.flatnonzero(np.sqrt(np.maximum(inside[last] - inside[first], 0)) >= LEAST_WEIGHT * least)
     # Passages overlap, so each step of STRIDE words is projected once and serves all passages over it.
     steps = passages + PASSAGE // STRIDE - 1
     end = np.repeat(block.first[1:], steps)
     begin = np.minimum(np.repeat(block.first[:-1], steps) + STRIDE * spread(np.zeros(block.texts, np.int64), steps), end)
     begin, end = np.searchsorted(at, begin), np.searchsorted(at, np.minimum(begin + STRIDE, end))
     step = np.arange(len(text)) + (PASSAGE // STRIDE - 1) * text
-    rows = []
+    rows = list(_word_for_word(items, block, hashes))
     for i in range(0, len(left), 4000):
         some = left[i : i + 4000]
         over, turn = np.unique(step[some] + np.arange(PASSAGE // STRIDE)[:, None], return_inverse=True)
-        turn = turn.reshape(-1, len(some))
         nth = begin[over] + np.arange(STRIDE)[:, None]
         words = np.where(nth < end[over], place[np.minimum(nth, len(place) - 1)], len(items.vocabulary))
-        for pieces, own in zip(items.pieces, places, strict=True):
-            sums = sum(pieces.space[own[w]] for w in words) @ pieces.vectors.T
-            along = sum(sums[t] for t in turn)
-            needed = np.minimum(LEAST_COSINE * norm[some, None].astype(np.float32), LEAST_WEIGHT * pieces.norms)
-            passage, piece = np.nonzero(along >= needed)
-            rows.append((text[some[passage]], pieces.items[piece], first[some[passage]], last[some[passage]]))
-    if not rows:
-        return
+        projected = sum(pieces.space[w] for w in words)
+        along = sum(projected[t] for t in turn.reshape(-1, len(some))) @ pieces.vectors.T
+        passage, piece = np.nonzero(along >= LEAST_REACH * pieces.norms)
+        rows.append((text[some[passage]], pieces.items[piece], first[some[passage]], last[some[passage]]))
     text, item, first, last = map(np.concatenate, zip(*rows, strict=True))
     if not len(text):
         return
@@ -279,12 +299,11 @@ def _near(items: Items, lookup: Lookup, block: Block) -> Iterator[tuple[int, int
 
 def _search(shared) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = shared.value
-        lookup = Lookup(items.vocabulary)
+        searched = [(items, Lookup(items.vocabulary)) for items in shared.value]
         for batch in batches:
-            for block in blocks(batch.column("text"), _WORDS):
+            for block, (items, lookup) in itertools.product(blocks(batch.column("text"), _WORDS), searched):
                 rows, found = [], []
-                for text, item, first, last, at, place in _near(items, lookup, block):
+                for text, item, first, last, at, place in _near(items, lookup, block, block.word_hashes(fold_case=True)):
                     own = items.of(item)
                     first = max(first - len(own), int(block.first[text]))
                     last = min(last + len(own), int(block.first[text + 1]))
@@ -304,6 +323,18 @@ def _search(shared) -> Callable:
     return run
 
 
+def _weigh(texts: DataFrame, searched: list[Items]) -> None:
+    """Give the items the rarity of their words, counted over all documents."""
+    vocabulary = np.unique(np.concatenate([items.vocabulary for items in searched]))
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    seen = texts.mapInArrow(_frequencies(shared), "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    seen = {r.place: r.n for r in seen.collect()}  # one row for each word of the items
+    counts = np.array([seen.get(w, 0) for w in range(len(vocabulary))])
+    rarity = np.log((seen.get(-1, 0) + 2) / (counts + 1))
+    for items in searched:
+        items.rarity = rarity[np.searchsorted(vocabulary, items.vocabulary)]
+
+
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Documents that contain a benchmark item, exactly or reworded.
 
@@ -323,21 +354,17 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_col: str
     columns = [c for c in ("item_id", "text", "answer") if c in benchmark.columns]
     n, size = benchmark.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     item_blocks = max(-(-n // ITEMS_A_BLOCK), -(-size // BYTES_A_BLOCK))
-    for i in range(item_blocks):
-        own = F.pmod(F.xxhash64("item_id", "text"), F.lit(item_blocks)) == i
-        items = _read_items(benchmark.filter(own).select(*columns).toArrow())
-        if items is None:
-            continue
-        shared = spark.sparkContext.broadcast(items.vocabulary)
-        seen = texts.mapInArrow(_frequencies(shared), "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-        seen = {r.place: r.n for r in seen.collect()}  # one row for each word of the items
-        counts = np.array([seen.get(w, 0) for w in range(len(items.vocabulary))])
-        items.rarity = np.log((seen.get(-1, 0) + 2) / (counts + 1))
-        items.usual = float(np.median(items.rarity))
-        items.pieces = cut_items(items)
-        for pieces in items.pieces:
-            _place(spark, pieces)
-        out = out.unionByName(texts.mapInArrow(_search(spark.sparkContext.broadcast(items)), schema))
+    for start in range(0, item_blocks, BLOCKS_A_PASS):
+        own = F.pmod(F.xxhash64("item_id", "text"), F.lit(item_blocks))
+        tables = [benchmark.filter(own == i).select(*columns).toArrow() for i in range(start, min(start + BLOCKS_A_PASS, item_blocks))]
+        searched = [items for items in map(_read_items, tables) if items is not None]
+        if searched:
+            _weigh(texts, searched)
+            for items in searched:
+                items.pieces = cut_items(items)
+                items.sequences = rare_sequences(items)
+                _place(spark, items.pieces)
+            out = out.unionByName(texts.mapInArrow(_search(spark.sparkContext.broadcast(searched)), schema))
     return out.withColumnRenamed("id", id_col)
 
 

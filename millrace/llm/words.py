@@ -132,7 +132,12 @@ class Block:
         """First words, and fingerprints, of all runs of ``size`` words inside one text."""
         lengths = np.maximum(self.counts - size + 1, 0)
         at = spread(self.first[:-1], lengths)
-        return at, slice_hashes(hashes, _word_powers, at, at + size)
+        return at, sequence_hashes(hashes, at, size)
+
+
+def sequence_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Fingerprints of ``size`` words in a row, given their own fingerprints."""
+    return slice_hashes(words, _word_powers, starts, starts + size)
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
