@@ -56,16 +56,17 @@ _HEX = "[0-9a-fA-F]{1,4}"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\.[A-Za-z]{2,}",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "address6": rf"(?<![\w:])(?=[a-fA-F:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|{_HEX}(?::{_HEX}){{0,5}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)"
+    "address6": rf"(?={_HEX}:)(?<!:)(?=[a-fA-F:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|{_HEX}(?::{_HEX}){{0,5}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)"
     r"(?![\w:])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
     r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)|(?<![\w+.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\d-])",
     "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "number": r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])|(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "secret": r"(?<!\w)(?:AKIA|ASIA|ghp_|gho_|sk_live_|xox[bp]-)[A-Za-z0-9-]{16,}|(?<!\w)[0-9a-f]{24,128}(?!\w)",
-    "name": rf"(?<!\w){_TITLE}{_NAME}(?: {_NAME})?|(?<!\w)(?:{_GIVEN}) {_NAME}",
+    "name": rf"(?<!\w)(?=\p{{Lu}}\p{{L}})(?:{_TITLE}{_NAME}(?: {_NAME})?|(?:{_GIVEN}) {_NAME})",
 }
-PATTERN = "|".join(PATTERNS.values())
+#: Nothing starts inside a word, which rules out most places at once.
+PATTERN = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
 _FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Señora|Sra|Mme|Madame|Г-жа)(?!\w)"
 _MALE = r"^(?:Mr|Herrn?|Señor|Sr|Monsieur|Г-н)(?!\w)"
 
@@ -223,7 +224,7 @@ def redraws(documents: DataFrame, secret: str) -> DataFrame:
     Of the words that met, the one that drew least often stays, then the first in
     alphabetical order.
     """
-    names = F.filter(_found(F.col("text")), lambda value: value.rlike(f"^(?:{PATTERNS['name']})$"))
+    names = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PATTERNS["name"]), F.lit(0))
     name = F.col("name")
     words = F.array(
         F.struct(F.lit("given").alias("kind"), _given_name(name).alias("word")),
