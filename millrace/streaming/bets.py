@@ -120,7 +120,7 @@ class BetStreamProcessor:
         )
         t.write("versions", settled_new, epoch, partition_by=["id_range"])
         # An epoch that only repeats known rows writes no files, so pass the schema.
-        written = spark.read.schema(settled_new.schema).parquet(f"{t.path('versions')}/batch_id={int(epoch)}")
+        written = spark.read.schema(settled_new.schema).parquet(t.epoch_path("versions", epoch))
         written = written.drop("id_range")
         for name in self.aggregates:
             keys, contrib = AGGREGATES[name]

@@ -41,7 +41,7 @@ class EntrantStreamProcessor:
 
     @staticmethod
     def _written_max(t: EpochTables, name: str, key: str, epoch: int) -> int:
-        top = t.spark.read.parquet(f"{t.path(name)}/batch_id={int(epoch)}").agg(F.max(key)).first()[0]
+        top = t.spark.read.parquet(t.epoch_path(name, epoch)).agg(F.max(key)).first()[0]
         return t.last_key(f"max_{key}", exclude=epoch) if top is None else int(top)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
