@@ -234,6 +234,17 @@ def bettor_activity_by_week_approx(spark: SparkSession, source_dir: str) -> Data
     return rep.bettor_activity_by_week(Sources(spark, source_dir).charged())
 
 
+def bettor_monthly_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly account statement of every bettor."""
+    return rep.monthly_statements(Sources(spark, source_dir).bets_with_time())
+
+
+def spread_settlement_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bets settled wrongly because the spread was given to the home team."""
+    src = Sources(spark, source_dir)
+    return rep.spread_settlement_review(src.bets(), src.games(), src.franchises)
+
+
 def bettor_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep.retention_cohorts(Sources(spark, source_dir).charged())
 

@@ -19,10 +19,10 @@ WIN = "win"
 PUSH = "push"
 
 
-def _payout(win_label: str = WIN) -> F.Column:
+def _payout(win_label: str = WIN, result: str = "result") -> F.Column:
     """What the book pays back on a bet: twice the stake on a win, the stake
     less commission on a push, nothing otherwise."""
-    amt, res = F.col("bet_amount").cast("long"), F.col("result")
+    amt, res = F.col("bet_amount").cast("long"), F.col(result)
     return (
         F.when(res == win_label, 2 * amt)
         .when(res == PUSH, amt - F.col("commission").cast("long"))
@@ -222,6 +222,51 @@ def customer_betting_summary(bets_with_time: DataFrame) -> DataFrame:
     )
 
 
+def monthly_statements(bets_with_time: DataFrame) -> DataFrame:
+    """Per customer and month with bets: stakes, commission, payouts, and the balance before and after.
+
+    Bets shrink to one row per customer and month before balances are carried forward,
+    so even the busiest customer has only a few rows to add up.
+    """
+    months = bets_with_time.groupBy("customer_id", F.trunc(F.to_date("placed_at"), "month").alias("month")).agg(
+        F.count("*").alias("bets"),
+        F.sum(F.col("bet_amount").cast("long")).alias("staked"),
+        F.sum(F.col("commission").cast("long")).alias("commission"),
+        F.sum(_payout(WIN)).cast("long").alias("payouts"),
+    )
+    upto = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.col("payouts") - F.col("staked") - F.col("commission")
+    closing = months.withColumn("closing_balance", F.sum(change).over(upto))
+    return closing.select(
+        "customer_id", "month", "bets", (F.col("closing_balance") - change).alias("opening_balance"),
+        "staked", "commission", "payouts", "closing_balance",
+    )
+
+
+def spread_settlement_review(bets: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Bets on a team whose result changes if the spread is given to the favourite, not to the home team.
+
+    The favourite wins if its lead plus the spread, a negative number, is above 0. A game
+    without a spread, or whose favourite is neither or both of its teams, stays as it is.
+    """
+    ids = teams.groupBy("team_name").agg(F.min("team_id").alias("_id"))
+    home, away = ids.toDF("team_home", "_home_id"), ids.toDF("team_away", "_away_id")
+    lead = F.col("score_home").cast("int") - F.col("score_away").cast("int")
+    at_home, visiting = (F.coalesce(F.col(c) == F.col("team_favorite_id"), F.lit(False)) for c in ("_home_id", "_away_id"))
+    judged = games.join(home, "team_home", "left").join(away, "team_away", "left").filter(at_home != visiting).select(
+        "game_id", "team_home", "team_away", F.when(at_home, F.col("team_home")).otherwise(F.col("team_away")).alias("_favorite"),
+        (F.when(at_home, lead).otherwise(-lead) + F.col("spread_favorite")).alias("_margin"),
+    )
+    picked = bets.join(judged.filter("_margin is not null"), "game_id").filter("bet_on in (team_home, team_away)")
+    margin = F.when(F.col("bet_on") == F.col("_favorite"), F.col("_margin")).otherwise(-F.col("_margin"))
+    fair = F.when(margin > 0, "win").when(margin < 0, "loss").otherwise("push")
+    changed = picked.withColumn("fair_result", fair).filter("fair_result != result")
+    return changed.select(
+        "bet_id", "customer_id", "game_id", "bet_on", "result", "fair_result",
+        (_payout(WIN, "fair_result") - _payout(WIN)).cast("long").alias("payout_change"),
+    )
+
+
 EXPOSURE_COLUMNS = [
     "game_id", "n_bets", "stake_over", "stake_under", "stake_home", "stake_away", "stake_other", "total_commission",
 ]
