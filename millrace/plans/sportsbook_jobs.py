@@ -253,6 +253,8 @@ def bettor_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _value_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per customer with a value. Models that read it more than once write it
+    first, or each reading would choose and settle all bets again."""
     src = Sources(spark, source_dir)
     return value_driver_data(src.customers(), rep.customer_value(src.bets(), "winner"))
 
@@ -293,4 +295,4 @@ def value_drivers_by_color_ols(spark: SparkSession, source_dir: str) -> DataFram
 
 def value_drivers_by_color_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlations of the colour model's measures and the customer value."""
-    return by_color_correlation(_value_data(spark, source_dir))
+    return by_color_correlation(materialize(_value_data(spark, source_dir)))

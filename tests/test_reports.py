@@ -192,3 +192,24 @@ def test_value_drivers(spark, odd_dir):
     assert np.allclose([rows[t].std_error for t in ("const", *BASE_MEASURES)], errors, rtol=1e-5)
     fit = sportsbook_jobs.value_drivers_fit(spark, odd_dir).first()
     assert fit.n == len(data) and np.isclose(fit.r2, 1 - left[0] / ((data.customer_value - data.customer_value.mean()) ** 2).sum())
+
+
+@pytest.mark.parametrize("query", [
+    sportsbook_jobs.value_drivers_by_color_correlation,
+])
+def test_value_models_add_up_the_bets_once(spark, odd_dir, monkeypatch, query):
+    seen = spark.sparkContext.accumulator(0)
+    customer_value = sportsbook_jobs.rep.customer_value
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        values = customer_value(*args)
+        return values.mapInArrow(count, values.schema)
+
+    monkeypatch.setattr(sportsbook_jobs.rep, "customer_value", counted)
+    assert query(spark, odd_dir).collect()
+    assert seen.value == sportsbook_jobs.Sources(spark, odd_dir).bets().select("customer_id").distinct().count()
