@@ -281,7 +281,7 @@ def value_drivers_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame
 
     Durbin-Watson takes the residuals in customer id order.
     """
-    data = _value_data(spark, source_dir)
+    data = materialize(_value_data(spark, source_dir))
     res = ols(data, "customer_value", BASE_MEASURES)
     diag = ols_diagnostics(data, res, "customer_value", ["customer_id"])
     rows = [(k, None if v is None else float(v)) for k, v in diag.items()]
