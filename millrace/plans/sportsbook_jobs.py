@@ -290,7 +290,7 @@ def value_drivers_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame
 
 def value_drivers_by_color_ols(spark: SparkSession, source_dir: str) -> DataFrame:
     """Regression of customer value on age, tenure year, income and colour indicators."""
-    return ols_coefficients_frame(spark, by_color_fit(_value_data(spark, source_dir)))
+    return ols_coefficients_frame(spark, by_color_fit(materialize(_value_data(spark, source_dir))))
 
 
 def value_drivers_by_color_correlation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -197,6 +197,7 @@ def test_value_drivers(spark, odd_dir):
 @pytest.mark.parametrize("query", [
     sportsbook_jobs.value_drivers_by_color_correlation,
     sportsbook_jobs.value_drivers_diagnostics,
+    sportsbook_jobs.value_drivers_by_color_ols,
 ])
 def test_value_models_add_up_the_bets_once(spark, odd_dir, monkeypatch, query):
     seen = spark.sparkContext.accumulator(0)
