@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,17 @@ def test_pick_one_nulls_rank_last(spark):
     assert got == [(1, 5, "a"), (2, None, "x")]
 
 
+def test_pick_one_shuffles_each_row_once_and_settles_ties(spark, capsys):
+    rows = [(1, 5, "b", 1.5), (1, 5, "a", 2.5), (1, 5, "b", 0.5)]
+    for given_rows in (rows, rows[::-1]):
+        df = spark.createDataFrame(given_rows, "k int, v int, s string, x double").coalesce(1)
+        assert [tuple(r) for r in pick_one(df, ["k"], [("v", True)]).collect()] == [(1, 5, "a", 2.5)]
+    spread = spark.createDataFrame(rows, df.schema).select("k", "v", "s")
+    pick_one(spread, ["k"], [("v", True), ("s", False)]).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert shuffled == ["2"]  # the key and one copy of the row
+
+
 def test_describe_matches_pandas(spark):
     rng = random.Random(7)
     rows = [(g, float(rng.randint(0, 50))) for g in "abc" for _ in range(rng.randint(1, 30))]
